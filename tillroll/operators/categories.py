@@ -19,24 +19,25 @@ def _zero(precision: int = 28):
     return F.lit(0).cast(f"decimal({precision},2)")
 
 
-def receipt_line_totals(lines: DataFrame, rules: list[R.Rule]) -> DataFrame:
-    """Per receipt: line count, line total, and per category the count and
-    spend of lines whose *name* matches."""
-    name = R.lowered(F.col("item_name"))
-    price = F.col("item_price")
+def receipt_line_totals(lines: DataFrame, rules: list[R.Rule], key: str = "receipt_id",
+                        name_col: str = "item_name", price_col: str = "item_price") -> DataFrame:
+    """Per receipt (or other ``key``): line count, line total, and per category
+    the count and spend of lines whose *name* matches."""
+    name = R.lowered(F.col(name_col))
+    price = F.col(price_col)
     aggs = [F.count(F.lit(1)).alias("n_lines"),
             F.coalesce(F.sum(price), _zero()).alias("lines_total")]
     for r in rules:
         hit = R.name_match(r, name)
         aggs.append(F.count_if(hit).alias(f"_n_{r.category}"))
         aggs.append(F.coalesce(F.sum(F.when(hit, price)), _zero()).alias(f"_s_{r.category}"))
-    return lines.groupBy("receipt_id").agg(*aggs)
+    return lines.groupBy(key).agg(*aggs)
 
 
 def add_category_counts(trips: DataFrame, line_totals: DataFrame,
-                        rules: list[R.Rule]) -> DataFrame:
+                        rules: list[R.Rule], key: str = "receipt_id") -> DataFrame:
     """Adds ``n_<c>`` and ``s_<c>`` per category to trips (venue rules included)."""
-    out = trips.join(line_totals, "receipt_id", "left")
+    out = trips.join(line_totals, key, "left")
     cols = []
     for r in rules:
         c = r.category
