@@ -189,3 +189,12 @@ def top_k_per_group(df: DataFrame, by: list[str], order: list, k: int,
                .filter(F.col("_r") <= k).drop("_salt", "_r"))
     return (first.withColumn(rank_col, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
                  .filter(F.col(rank_col) <= k))
+
+
+def pair_r(a, b):
+    """Pearson r of two columns over rows where both are non-null (aggregate);
+    null when either is constant there."""
+    both = a.isNotNull() & b.isNotNull()
+    xa, xb = F.when(both, a.cast("double")), F.when(both, b.cast("double"))
+    sa, sb = F.stddev_pop(xa), F.stddev_pop(xb)
+    return F.when((sa > 0) & (sb > 0), F.covar_pop(xa, xb) / (sa * sb))
