@@ -27,10 +27,11 @@ def confusion_counts(df: DataFrame, group: list[str], label: str, pred: str) ->
                                   F.count_if((y == 1) & (p == 1)).alias("tp"))
 
 
-def rates(counts: DataFrame, group: list[str]) -> DataFrame:
+def rates(counts: DataFrame, group: list[str], keep_counts: bool = False) -> DataFrame:
     """Accuracy, sensitivity, specificity and precision; null on zero division."""
     tn, fp, fn, tp = (F.col(c).cast("double") for c in ("tn", "fp", "fn", "tp"))
-    return counts.select(*group,
+    kept = ["tn", "fp", "fn", "tp"] if keep_counts else []
+    return counts.select(*group, *kept,
                          F.try_divide(tp + tn, tp + tn + fp + fn).alias("accuracy"),
                          F.try_divide(tp, tp + fn).alias("sensitivity"),
                          F.try_divide(tn, tn + fp).alias("specificity"),

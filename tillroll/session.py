@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -24,9 +25,13 @@ def build_session(master: str | None = None, app: str = "tillroll",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's default settings."""
     builder = SparkSession.builder.appName(app)
+    settings = dict(DEFAULT_CONF)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+        if master.startswith("local"):
+            # In local mode the driver JVM runs every task.
+            settings["spark.driver.memory"] = "12g"
+    for key, value in {**settings, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
