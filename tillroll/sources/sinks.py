@@ -21,6 +21,14 @@ def committed(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
 def write_table(df: DataFrame, path: str, resume: bool = True, partition_by=None) -> DataFrame:
     """Writes ``df`` to ``path`` as Parquet unless a finished copy is there; returns the table."""
     spark = df.sparkSession
