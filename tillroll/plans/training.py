@@ -445,3 +445,161 @@ def cross_validate_rmse(spark: SparkSession, data_dir: str, folds: int = 10) ->
               "forest_regressor": lambda: ML.forest_regressor("y", 100),
               "gradient_boosting": lambda: ML.boosted_regressor("y", 600, 0.1, 3)}
     return cross_validated_rmse(train, makers, folds)
+
+
+# --- scoring -----------------------------------------------------------------------------------
+
+def score_baskets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Planned baskets scored by the saved encoder chain and trip classifier (written as a table)."""
+    from ..sources import sinks
+    from .baskets import basket_features_frame
+    chain, gbt, _ = fitted_trip_classifier(spark, data_dir)
+    feats = basket_features_frame(Tables(spark, data_dir))
+    scored = gbt.transform(ML.assemble(chain.transform(feats), CLASSIFIER_FEATURES))
+    out = scored.select("basket_id", "household_id", ML.positive_probability().alias("probability"))
+    out = out.withColumn("prediction", M.apply_threshold(F.col("probability"), PRODUCTION_THRESHOLD))
+    path = os.path.join(out_dir or session.new_work_dir(spark, "basket-scores"), "scores")
+    return sinks.write_table(out, path, resume=False)
+
+
+CLASS_LEAKS = ("nbr_trips_per_wk", LABEL)
+SPEND_LEAKS = (SPEND_TARGET, "total_exp_wk_perc")
+
+
+def fitted_class_and_spend(spark: SparkSession, data_dir: str, trees: int = 100):
+    """(scaler, class inputs, spend inputs, forest classifier, forest regressor), saved and reused."""
+    from pyspark.ml.classification import RandomForestClassificationModel
+    from pyspark.ml.regression import RandomForestRegressionModel
+    from .reports import numeric_feature_columns
+    rows = split_features(spark, data_dir)
+    numeric = numeric_feature_columns(rows)
+    class_in = [c for c in numeric if c not in CLASS_LEAKS]
+    spend_in = [c for c in numeric if c not in SPEND_LEAKS and c != LABEL]
+    scaled = sorted(set(class_in) | set(spend_in) | {SPEND_TARGET})
+    path = model_dir(spark, data_dir, "class-and-spend", [trees])
+    try:
+        scaler = E.ScaleModel.load(os.path.join(path, "scaler"))
+        clf = RandomForestClassificationModel.load(os.path.join(path, "classifier"))
+        reg = RandomForestRegressionModel.load(os.path.join(path, "regressor"))
+        return scaler, class_in, spend_in, clf, reg
+    except Exception:
+        pass
+    train = rows.filter(F.col("side") == "train")
+    scaler = E.StandardScaler(inputCols=scaled, outputCols=[f"z_{c}" for c in scaled]).fit(train)
+    z = scaler.transform(train).persist()
+    clf = ML.forest_classifier(LABEL, trees).fit(ML.assemble(z, [f"z_{c}" for c in class_in]))
+    reg = ML.forest_regressor(f"z_{SPEND_TARGET}", trees).fit(ML.assemble(z, [f"z_{c}" for c in spend_in]))
+    z.unpersist()
+    scaler.write().overwrite().save(os.path.join(path, "scaler"))
+    clf.write().overwrite().save(os.path.join(path, "classifier"))
+    reg.write().overwrite().save(os.path.join(path, "regressor"))
+    return scaler, class_in, spend_in, clf, reg
+
+
+def score_class_and_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every trip scored by the saved forest classifier and spend regressor, with spend in money."""
+    from ..sources import sinks
+    scaler, class_in, spend_in, clf, reg = fitted_class_and_spend(spark, data_dir)
+    feats = receipt_features_frame(Tables(spark, data_dir))
+    z = scaler.transform(feats)
+    c = clf.transform(ML.assemble(z, [f"z_{x}" for x in class_in])).select(
+        "receipt_id", F.col("prediction").cast("int").alias("classifier"), *[f"z_{x}" for x in spend_in])
+    r = reg.transform(ML.assemble(c, [f"z_{x}" for x in spend_in]))
+    mean, sd = scaler.stats(SPEND_TARGET)
+    out = r.select("receipt_id", "classifier", F.col("prediction").alias("regressor"),
+                   (F.col("prediction") * F.lit(sd) + F.lit(mean)).alias("regressor_transform"))
+    path = os.path.join(out_dir or session.new_work_dir(spark, "class-and-spend"), "scores")
+    return sinks.write_table(out, path, resume=False)
+
+
+# --- grid search leaderboard ---------------------------------------------------------------------
+
+class _NeighbourVote:
+    """k-nearest-neighbour vote (classification) or mean (regression) as a fit/transform pair."""
+
+    def __init__(self, label: str, cols_vector: str = ML.FEATURES, k: int = 5, p: int = 2):
+        self.label, self.k, self.p = label, k, p
+
+    def fit(self, train: DataFrame):
+        model = _NeighbourVote(self.label, k=self.k, p=self.p)
+        model.train = train
+        return model
+
+    def transform(self, test: DataFrame) -> DataFrame:
+        from pyspark.ml.functions import vector_to_array
+        arr = lambda df, idc: df.select(F.col(idc).alias("receipt_id"), vector_to_array(ML.FEATURES).alias("_x"))
+        tr_ = arr(self.train, "receipt_id")
+        te = arr(test, "receipt_id")
+        width = len(self.train.select(ML.FEATURES).first()[0])
+        cols = [f"_x{i}" for i in range(width)]
+        widen = lambda df: df.select("receipt_id", *[F.col("_x")[i].alias(c) for i, c in enumerate(cols)])
+        nb = N.nearest(widen(te), widen(tr_), "receipt_id", cols, k=self.k, p=self.p, exclude_self=False)
+        ys = self.train.select(F.col("receipt_id").alias("neighbour_id"), F.col(self.label).alias("_y"))
+        vote = nb.join(ys, "neighbour_id").groupBy("query_id").agg(F.avg("_y").alias("_m"))
+        out = test.join(vote.withColumnRenamed("query_id", "receipt_id"), "receipt_id", "left")
+        pred = (F.col("_m") > 0.5).cast("double") if self.label == LABEL else F.col("_m")
+        return out.withColumn("prediction", pred)
+
+
+class _AdaBoost:
+    def __init__(self, rounds=30, rate=0.5, loss="linear"):
+        self.rounds, self.rate, self.loss = rounds, rate, loss
+
+    def fit(self, train: DataFrame):
+        m = _AdaBoost(self.rounds, self.rate, self.loss)
+        m.trees = adaboost_fit(train, self.rounds, self.rate, self.loss)
+        return m
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return adaboost_predict(self.trees, df)
+
+
+def classifier_grids(n_rows: int) -> dict:
+    """Default classifier search space: a few settings per family (grids are arguments)."""
+    return {
+        "logistic": [(("l2", c), ML.logistic_classifier(LABEL, c, "l2", n_rows)) for c in (1e-2, 1e2)],
+        "forest": [((t,), ML.forest_classifier(LABEL, t)) for t in (100, 300)],
+        "nearest_neighbours": [((5,), _NeighbourVote(LABEL, k=5))],
+        "naive_bayes": [((), ML.bayes_classifier(LABEL))],
+        "support_vector": [((c,), ML.svm_classifier(LABEL, c, n_rows)) for c in (0.1, 10.0)],
+        "boosted_trees": [((100, 0.1, 4), ML.boosted_classifier(LABEL, 100, 0.1, 4))],
+    }
+
+
+def regressor_grids() -> dict:
+    from pyspark.ml import Pipeline
+    return {
+        "linear": [((), ML.linear_regressor("y"))],
+        "ridge": [((a,), ML.linear_regressor("y", a, 0.0)) for a in (1e-3, 1.0)],
+        "lasso": [((a,), ML.linear_regressor("y", a, 1.0)) for a in (0.02, 0.03)],
+        "elastic_net": [((a, 0.3), ML.linear_regressor("y", a, 0.3)) for a in (1e-3, 1e-1)],
+        "forest": [((100,), ML.forest_regressor("y", 100))],
+        "gradient_boosting": [((100, 0.1, 3), ML.boosted_regressor("y", 100, 0.1, 3))],
+        "adaptive_boosting": [((30, 0.5, "linear"), _AdaBoost(30, 0.5, "linear"))],
+        "nearest_neighbours": [((5,), _NeighbourVote("y", k=5))],
+        "polynomial_ridge": [((2, 1.0), Pipeline(stages=[ML.polynomial(2),
+                                                         ML.linear_regressor("y", 1.0, 0.0, features="poly")]))],
+        "boosted_trees": [((500, 0.1, 4), ML.boosted_regressor("y", 500, 0.1, 4))],
+    }
+
+
+def grid_search_leaderboard(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Per task and model family: best setting by 5-fold CV, its CV and test scores, and seconds."""
+    rows = []
+    train, test = _classifier_rows(spark, data_dir)
+    train = train.persist()
+    n = train.count()
+    for family, grid in classifier_grids(n).items():
+        t0 = time.time()
+        params, cv, model = _cv_fit(grid, train, folds, _accuracy)
+        rows.append(("classification", family, json.dumps(params), cv, _accuracy(model.transform(test)),
+                     time.time() - t0))
+    train.unpersist()
+    _, _, rtrain, rtest = scaled_spend_sides(spark, data_dir)
+    for family, grid in regressor_grids().items():
+        t0 = time.time()
+        params, cv, model = _cv_fit(grid, rtrain, folds, _neg_mse)
+        rows.append(("regression", family, json.dumps(params), -cv, -_neg_mse(model.transform(rtest)),
+                     time.time() - t0))
+    return spark.createDataFrame(rows, "task string, family string, best_params string, cv_score double, "
+                                       "test_score double, seconds double")
