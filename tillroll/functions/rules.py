@@ -32,13 +32,13 @@ class Rule:
 
 def load_rules(rules: DataFrame) -> list[Rule]:
     """Read the rule table, refusing one too large to compile."""
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"{n} category rules exceed the limit of {MAX_RULES}")
+    rows = rules.orderBy("category").limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} category rules")
     out = [Rule(r["category"], tuple(r["include"] or ()), tuple(r["exclude"] or ()),
                 tuple(r["venue_ids"] or ()), tuple(r["exact_names"] or ()),
                 bool(r["in_basket_model"]))
-           for r in rules.orderBy("category").collect()]
+           for r in rows]
     terms = sum(len(r.include) + len(r.exclude) + len(r.exact_names) for r in out)
     if terms > MAX_TERMS:
         raise ValueError(f"{terms} rule terms exceed the limit of {MAX_TERMS}")

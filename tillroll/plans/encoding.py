@@ -77,7 +77,7 @@ def _quantile_capper(relative_error: float = 0.0) -> E.QuantileCapper:
 
 def quantile_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caps at interpolated quantiles (0.95 / 0.99) fitted on the trips, applied to each trip."""
-    feats = receipt_features_frame(Tables(spark, data_dir))
+    feats = session.materialize(receipt_features_frame(Tables(spark, data_dir)))
     model = _quantile_capper().fit(feats)
     save_stage(spark, model, "quantile-caps")
     caps = model.get_state()
@@ -98,7 +98,7 @@ def approx_quantile_caps(spark: SparkSession, data_dir: str, relative_error: flo
 
 
 def _capped_features(t: Tables) -> DataFrame:
-    feats = receipt_features_frame(t)
+    feats = session.materialize(receipt_features_frame(t))
     return E.fixed_cap(["expenditure_per_wk"], [SPEND_CAP]).transform(feats)
 
 
@@ -121,7 +121,7 @@ def day_gap_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rare_label_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infrequent venues (< 5%) and category counts (< 4.7%) replaced by 'Rare'."""
-    feats = receipt_features_frame(Tables(spark, data_dir))
+    feats = session.materialize(receipt_features_frame(Tables(spark, data_dir)))
     stages = [E.RareLabelGrouper(inputCols=["venue"], outputCols=["venue__g"], tol=VENUE_RARE_TOL),
               E.RareLabelGrouper(inputCols=RARE_ONLY, outputCols=[f"{c}__g" for c in RARE_ONLY], tol=RARE_TOL)]
     model = Pipeline(stages=stages).fit(feats)
@@ -211,7 +211,7 @@ def encoder_chain(label: str = LABEL) -> Pipeline:
 
 def fit_encoder_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits the encoder chain on all trips and returns each trip's 28 WoE features and label."""
-    feats = receipt_features_frame(Tables(spark, data_dir))
+    feats = session.materialize(receipt_features_frame(Tables(spark, data_dir)))
     model = encoder_chain().fit(feats)
     save_stage(spark, model, "encoder-chain")
     return model.transform(feats).select("receipt_id", LABEL, *CLASSIFIER_FEATURES)
@@ -220,7 +220,7 @@ def fit_encoder_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoder_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes every trip with a fitted chain and with the same chain saved and
     loaded back; both values side by side."""
-    feats = receipt_features_frame(Tables(spark, data_dir))
+    feats = session.materialize(receipt_features_frame(Tables(spark, data_dir)))
     model = encoder_chain().fit(feats)
     path = save_stage(spark, model, "encoder-chain")
     reloaded = PipelineModel.load(path)

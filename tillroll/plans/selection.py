@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import session
 from ..operators import encoders as E
 from ..operators import stats
 from ..sources.tables import Tables
@@ -25,7 +26,7 @@ PERCENTILES = (40, 30, 10)
 
 
 def _features(spark, data_dir) -> DataFrame:
-    return receipt_features_frame(Tables(spark, data_dir))
+    return session.materialize(receipt_features_frame(Tables(spark, data_dir)))
 
 
 def quasi_constant(df: DataFrame, cols: list[str], tol: float = QUASI_CONSTANT_TOL) -> DataFrame:

@@ -59,7 +59,7 @@ def model_dir(spark: SparkSession, data_dir: str, name: str, extra=None) -> str:
 
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide trip features with a repeatable household-week train/test side."""
-    feats = receipt_features_frame(Tables(spark, data_dir))
+    feats = session.materialize(receipt_features_frame(Tables(spark, data_dir)))
     return S.split_sides(feats, SPLIT_KEYS, TEST_SHARE, SPLIT_SEED)
 
 
@@ -254,7 +254,7 @@ def knn_predict(spark: SparkSession, data_dir: str, k: int = 5, p: int = 2) -> D
 
 def spend_inputs(spark: SparkSession, data_dir: str, pct: int = 30) -> list[str]:
     """The best ``pct``% of candidate inputs by binned mutual information with spend."""
-    feats = receipt_features_frame(Tables(spark, data_dir))
+    feats = session.materialize(receipt_features_frame(Tables(spark, data_dir)))
     cols = mi_candidates(feats)
     sel = select_percentile(mutual_information(feats, cols, MI_TARGET), len(cols), (pct,))
     return [r["column"] for r in sel.orderBy("rank").collect()]

@@ -63,3 +63,10 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the work root for one run."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Computes ``df`` once and cuts its lineage with a reliable checkpoint in the
+    shared work folder, for inputs read by several fitting passes."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
