@@ -558,7 +558,7 @@ def classifier_grids(n_rows: int) -> dict:
     """Default classifier search space: a few settings per family (grids are arguments)."""
     return {
         "logistic": [(("l2", c), ML.logistic_classifier(LABEL, c, "l2", n_rows)) for c in (1e-2, 1e2)],
-        "forest": [((t,), ML.forest_classifier(LABEL, t)) for t in (100, 300)],
+        "forest": [((100,), ML.forest_classifier(LABEL, 100))],
         "nearest_neighbours": [((5,), _NeighbourVote(LABEL, k=5))],
         "naive_bayes": [((), ML.bayes_classifier(LABEL))],
         "support_vector": [((c,), ML.svm_classifier(LABEL, c, n_rows)) for c in (0.1, 10.0)],
@@ -575,28 +575,33 @@ def regressor_grids() -> dict:
         "elastic_net": [((a, 0.3), ML.linear_regressor("y", a, 0.3)) for a in (1e-3, 1e-1)],
         "forest": [((100,), ML.forest_regressor("y", 100))],
         "gradient_boosting": [((100, 0.1, 3), ML.boosted_regressor("y", 100, 0.1, 3))],
-        "adaptive_boosting": [((30, 0.5, "linear"), _AdaBoost(30, 0.5, "linear"))],
+        "adaptive_boosting": [((10, 0.5, "linear"), _AdaBoost(10, 0.5, "linear"))],
         "nearest_neighbours": [((5,), _NeighbourVote("y", k=5))],
         "polynomial_ridge": [((2, 1.0), Pipeline(stages=[ML.polynomial(2),
                                                          ML.linear_regressor("y", 1.0, 0.0, features="poly")]))],
-        "boosted_trees": [((500, 0.1, 4), ML.boosted_regressor("y", 500, 0.1, 4))],
+        "boosted_trees": [((100, 0.1, 4), ML.boosted_regressor("y", 100, 0.1, 4))],
     }
 
 
-def grid_search_leaderboard(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Per task and model family: best setting by 5-fold CV, its CV and test scores, and seconds."""
+def grid_search_leaderboard(spark: SparkSession, data_dir: str, folds: int = 5, class_grids=None,
+                            spend_grids=None) -> DataFrame:
+    """Per task and model family: best setting by 5-fold CV, its CV and test scores, and seconds.
+
+    ``class_grids`` / ``spend_grids`` map a family to [(params, estimator)]; the defaults are small
+    so a scheduled run stays short.
+    """
     rows = []
     train, test = _classifier_rows(spark, data_dir)
     train = train.persist()
     n = train.count()
-    for family, grid in classifier_grids(n).items():
+    for family, grid in (class_grids or classifier_grids(n)).items():
         t0 = time.time()
         params, cv, model = _cv_fit(grid, train, folds, _accuracy)
         rows.append(("classification", family, json.dumps(params), cv, _accuracy(model.transform(test)),
                      time.time() - t0))
     train.unpersist()
     _, _, rtrain, rtest = scaled_spend_sides(spark, data_dir)
-    for family, grid in regressor_grids().items():
+    for family, grid in (spend_grids or regressor_grids()).items():
         t0 = time.time()
         params, cv, model = _cv_fit(grid, rtrain, folds, _neg_mse)
         rows.append(("regression", family, json.dumps(params), -cv, -_neg_mse(model.transform(rtest)),
