@@ -22,16 +22,22 @@ def _zero(precision: int = 28):
 def receipt_line_totals(lines: DataFrame, rules: list[R.Rule], key: str = "receipt_id",
                         name_col: str = "item_name", price_col: str = "item_price") -> DataFrame:
     """Per receipt (or other ``key``): line count, line total, and per category
-    the count and spend of lines whose *name* matches."""
-    name = R.lowered(F.col(name_col))
-    price = F.col(price_col)
+    the count and spend of lines whose *name* matches.
+
+    The name is lower-cased once and each rule evaluated once per line in a
+    projection; the aggregate then only counts and sums flags.
+    """
+    lowered = lines.select(key, F.col(price_col).alias("_price"), R.lowered(F.col(name_col)).alias("_name"))
+    flagged = lowered.select(key, "_price", *[R.name_match(r, F.col("_name")).alias(f"_f{i}")
+                                               for i, r in enumerate(rules)])
+    price = F.col("_price")
     aggs = [F.count(F.lit(1)).alias("n_lines"),
             F.coalesce(F.sum(price), _zero()).alias("lines_total")]
-    for r in rules:
-        hit = R.name_match(r, name)
+    for i, r in enumerate(rules):
+        hit = F.col(f"_f{i}")
         aggs.append(F.count_if(hit).alias(f"_n_{r.category}"))
         aggs.append(F.coalesce(F.sum(F.when(hit, price)), _zero()).alias(f"_s_{r.category}"))
-    return lines.groupBy(key).agg(*aggs)
+    return flagged.groupBy(key).agg(*aggs)
 
 
 def add_category_counts(trips: DataFrame, line_totals: DataFrame,
