@@ -109,3 +109,29 @@ def test_encoder_save_reload_job(spark, sf0001):
     out = enc.encoder_save_reload(spark, sf0001)
     bad = out.filter(~F.col("value_before").eqNullSafe(F.col("value_after"))).count()
     assert bad == 0 and out.count() > 0
+
+
+def test_quantile_caps_match_duckdb(spark, sf001):
+    from tillroll.plans import check_sql
+    from .oracle import duck
+    caps = {r["column"]: r["cap"] for r in enc.quantile_caps(spark, sf001).select("column", "cap").distinct().collect()}
+    sql = check_sql("receipt_trip_features").replace("SELECT * FROM trip_features", """
+        SELECT quantile_cont(total_price::DOUBLE, 0.95) AS total_price,
+               quantile_cont(nbr_trips_per_wk::DOUBLE, 0.95) AS nbr_trips_per_wk,
+               quantile_cont(nbr_items_per_wk::DOUBLE, 0.95) AS nbr_items_per_wk,
+               quantile_cont(expenditure_per_wk::DOUBLE, 0.95) AS expenditure_per_wk FROM trip_features""")
+    want = duck(sf001, sql).iloc[0].to_dict()
+    for c, v in want.items():
+        assert caps[c] == pytest.approx(v, rel=1e-9)
+
+
+def test_approx_caps_within_rank_error(spark, sf001):
+    from tillroll.plans.features import receipt_features_frame
+    from tillroll.sources.tables import Tables
+    feats = receipt_features_frame(Tables(spark, sf001))
+    for r in enc.approx_quantile_caps(spark, sf001).collect():
+        x = feats.select(F.col(r["column"]).cast("double").alias("x")).filter("x is not null")
+        below = x.filter(F.col("x") < r["cap"]).count()
+        at_or_below = x.filter(F.col("x") <= r["cap"]).count()
+        target, tol = r["q"] * r["n"], 0.001 * r["n"]
+        assert below - tol <= target <= at_or_below + tol, r["column"]

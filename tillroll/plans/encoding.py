@@ -75,11 +75,18 @@ def _quantile_capper(relative_error: float = 0.0) -> E.QuantileCapper:
                             quantiles=[QUANTILE_CAPS[c] for c in cols], relativeError=relative_error)
 
 
+def fitted_quantile_caps(spark: SparkSession, data_dir: str, feats: DataFrame | None = None) -> E.CapModel:
+    """Quantile caps fitted on all trips, saved and reused for scoring."""
+    from . import store
+    fit = lambda: _quantile_capper().fit(
+        feats if feats is not None else session.materialize(receipt_features_frame(Tables(spark, data_dir))))
+    return store.stage(spark, data_dir, "quantile-caps", fit, E.CapModel.load)
+
+
 def quantile_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caps at interpolated quantiles (0.95 / 0.99) fitted on the trips, applied to each trip."""
     feats = session.materialize(receipt_features_frame(Tables(spark, data_dir)))
-    model = _quantile_capper().fit(feats)
-    save_stage(spark, model, "quantile-caps")
+    model = fitted_quantile_caps(spark, data_dir, feats)
     caps = model.get_state()
     out = model.transform(feats)
     return long_form(out, ["receipt_id"], [
@@ -209,11 +216,17 @@ def encoder_chain(label: str = LABEL) -> Pipeline:
     ])
 
 
+def fitted_chain_all_rows(spark: SparkSession, data_dir: str, feats: DataFrame) -> PipelineModel:
+    """The encoder chain fitted on all trips, saved and reused."""
+    from . import store
+    return store.stage(spark, data_dir, "encoder-chain-all-rows", lambda: encoder_chain().fit(feats),
+                       PipelineModel.load)
+
+
 def fit_encoder_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits the encoder chain on all trips and returns each trip's 28 WoE features and label."""
     feats = session.materialize(receipt_features_frame(Tables(spark, data_dir)))
-    model = encoder_chain().fit(feats)
-    save_stage(spark, model, "encoder-chain")
+    model = fitted_chain_all_rows(spark, data_dir, feats)
     return model.transform(feats).select("receipt_id", LABEL, *CLASSIFIER_FEATURES)
 
 

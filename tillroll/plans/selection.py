@@ -101,10 +101,19 @@ def mi_candidates(feats: DataFrame) -> list[str]:
     return [c for c in numeric_feature_columns(feats) if c not in MI_EXCLUDE]
 
 
+def mutual_information_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutual information scores, computed once per input data and reused."""
+    from . import store
+
+    def build():
+        feats = _features(spark, data_dir)
+        return mutual_information(feats, mi_candidates(feats), MI_TARGET)
+    return store.table(spark, data_dir, "mutual-information", build)
+
+
 def mutual_information_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binned mutual information of each numeric feature with receipt spend."""
-    feats = _features(spark, data_dir)
-    return mutual_information(feats, mi_candidates(feats), MI_TARGET)
+    return mutual_information_table(spark, data_dir)
 
 
 def select_percentile(scores: DataFrame, n: int, pcts=PERCENTILES) -> DataFrame:
@@ -119,9 +128,8 @@ def select_percentile(scores: DataFrame, n: int, pcts=PERCENTILES) -> DataFrame:
 
 def select_percentile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best 40%, 30% and 10% of features by mutual information."""
-    feats = _features(spark, data_dir)
-    cols = mi_candidates(feats)
-    return select_percentile(mutual_information(feats, cols, MI_TARGET), len(cols))
+    scores = mutual_information_table(spark, data_dir)
+    return select_percentile(scores, scores.count())
 
 
 def selection_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ refitting.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import time
@@ -21,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
+from . import store
 from ..operators import encoders as E
 from ..operators import metrics as M
 from ..operators import models as ML
 from ..operators import neighbours as N
 from ..operators import sampling as S
-from ..sources.tables import Tables, table_path
+from ..sources.tables import Tables
 from .encoding import CLASSIFIER_FEATURES, LABEL, encoder_chain
 from .features import receipt_features_frame
 from .sampling import SPLIT_KEYS, SPLIT_SEED, TEST_SHARE
@@ -37,24 +37,12 @@ PRODUCTION_THRESHOLD = 0.14
 # series of distributed jobs, so they interleave on the cluster.
 FOLD_PARALLELISM = 4
 SPEND_TARGET = "total_price"
-MODEL_LAYOUT = "v1"
 
 
 # --- shared data -----------------------------------------------------------------------
 
-def _data_key(data_dir: str, name: str, extra=None) -> str:
-    parts = [MODEL_LAYOUT, name, os.path.abspath(data_dir), json.dumps(extra, sort_keys=True)]
-    for t in ("receipts", "receipt_items", "payments", "venue_details", "category_rules"):
-        try:
-            st = os.stat(table_path(data_dir, t))
-            parts.append(f"{t}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            parts.append(t)
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
 def model_dir(spark: SparkSession, data_dir: str, name: str, extra=None) -> str:
-    return os.path.join(session.work_root(spark), "models", f"{name}-{_data_key(data_dir, name, extra)}")
+    return store.model_dir(spark, data_dir, name, extra)
 
 
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,9 +242,9 @@ def knn_predict(spark: SparkSession, data_dir: str, k: int = 5, p: int = 2) -> D
 
 def spend_inputs(spark: SparkSession, data_dir: str, pct: int = 30) -> list[str]:
     """The best ``pct``% of candidate inputs by binned mutual information with spend."""
-    feats = session.materialize(receipt_features_frame(Tables(spark, data_dir)))
-    cols = mi_candidates(feats)
-    sel = select_percentile(mutual_information(feats, cols, MI_TARGET), len(cols), (pct,))
+    from .selection import mutual_information_table
+    scores = mutual_information_table(spark, data_dir)
+    sel = select_percentile(scores, scores.count(), (pct,))
     return [r["column"] for r in sel.orderBy("rank").collect()]
 
 
