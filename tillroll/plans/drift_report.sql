@@ -1,4 +1,4 @@
--- A test per trip feature (by baseline size, type and number of values), drift flags and the verdict.
+-- A test per trip feature (by baseline size, type and number of values), drift flags and the dataset decision.
 WITH {trips_common}, tf AS (
   SELECT CASE WHEN receipt_date < DATE '2023-01-01' THEN 'b' ELSE 'c' END AS side, * FROM trip_features),
 nu AS (SELECT * FROM (SELECT side, total_nbr_of_items::DOUBLE AS total_nbr_of_items, total_price::DOUBLE AS total_price,
