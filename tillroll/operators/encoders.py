@@ -18,6 +18,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .ordered import exact_quantiles
 
@@ -63,8 +64,17 @@ class CapModel(Model, _Cols, _State, DefaultParamsReadable, DefaultParamsWritabl
         caps = self.get_state()
         out = {}
         for c, o in self._io():
-            cap = F.lit(caps[c]).cast(df.schema[c].dataType)
-            out[o] = F.when(F.col(c) > cap, cap).otherwise(F.col(c))
+            dtype = df.schema[c].dataType
+            value, cap = F.col(c), caps[c]
+            if cap is None:
+                out[o] = value
+                continue
+            if isinstance(dtype, T.DecimalType) and round(cap, dtype.scale) != cap:
+                # A fitted cap finer than the column's scale is applied without rounding.
+                value, limit = value.cast("double"), F.lit(float(cap))
+            else:
+                limit = F.lit(cap).cast(dtype)
+            out[o] = F.when(value > limit, limit).otherwise(value)
         return _apply(df, out)
 
 

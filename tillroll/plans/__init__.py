@@ -14,10 +14,12 @@ _HERE = Path(__file__).parent
 def check_sql(name: str) -> str:
     """The DuckDB check query for job ``name``, over tables registered as views."""
     text = (_HERE / f"{name}.sql").read_text()
-    common = (_HERE / "trips_common.sql").read_text()
-    common = "\n".join(l for l in common.splitlines() if not l.startswith("--"))
-    return text.replace("{trips_common}", common)
+    for part in ("trips_common", "wide_common"):
+        common = (_HERE / f"{part}.sql").read_text()
+        common = "\n".join(l for l in common.splitlines() if not l.startswith("--"))
+        text = text.replace("{" + part + "}", common)
+    return text
 
 
 def check_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "trips_common")
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.endswith("_common"))
