@@ -92,8 +92,10 @@ def mutual_information(df: DataFrame, cols: list[str], target: str, bins: int =
     mi = cells.groupBy("column").agg(F.sum(F.col("p") * F.log(F.col("p") / (F.col("px") * F.col("py")))).alias("score"))
     allc = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
     mi = allc.join(mi, "column", "left").select("column", F.greatest(F.coalesce("score", F.lit(0.0)), F.lit(0.0)).alias("score"))
-    # One row per feature column: a small table ranked in one window.
-    rank = F.row_number().over(Window.orderBy(F.col("score").desc(), F.col("column")))
+    # One row per feature column: a small table ranked in one window.  Scores
+    # are compared at 12 decimals so that equal scores summed in a different
+    # order still tie and fall back to the column name.
+    rank = F.row_number().over(Window.orderBy(F.round("score", 12).desc(), F.col("column")))
     return mi.select("column", "score", rank.cast("int").alias("rank"))
 
 
