@@ -188,3 +188,28 @@ def correct_known_values(spark: SparkSession, data_dir: str, col: str = "transpo
     return feats.select("receipt_id", F.col(col).alias("transport"),
                         F.when(F.col(col).isin(list(wrong)), F.lit(right).cast("bigint"))
                          .otherwise(F.col(col)).alias("transport_corrected"))
+
+
+def household_visit_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each household shops: shopping days, days between consecutive
+    shopping days (mean, median, 90th percentile, longest), active ISO weeks,
+    trips per active week and the share of active weeks with fewer than 5 trips."""
+    from ..operators.ordered import exact_quantiles
+    t = _trips(Tables(spark, data_dir))
+    days = t.groupBy("household_id", "receipt_date").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per household and shopping day: bounded by the calendar.
+    order = Window.partitionBy("household_id").orderBy("receipt_date")
+    gaps = days.select("household_id", F.datediff("receipt_date", F.lag("receipt_date").over(order)).alias("gap"))
+    gap_stats = gaps.groupBy("household_id").agg(F.avg("gap").alias("mean_gap"), F.max("gap").alias("max_gap"))
+    q = exact_quantiles(gaps, ["household_id"], "gap", [0.5, 0.9])
+    q = q.groupBy("household_id").agg(F.max(F.when(F.col("q") == 0.5, F.col("quantile"))).alias("median_gap"),
+                                      F.max(F.when(F.col("q") == 0.9, F.col("quantile"))).alias("p90_gap"))
+    weeks = t.groupBy("household_id", "week").agg(F.count(F.lit(1)).alias("_trips"))
+    per_week = weeks.groupBy("household_id").agg(
+        F.count(F.lit(1)).alias("active_weeks"), F.sum("_trips").alias("trips"),
+        F.avg((F.col("_trips") < 5).cast("double")).alias("share_weeks_lt_5"))
+    shop_days = days.groupBy("household_id").agg(F.count(F.lit(1)).alias("shopping_days"))
+    out = per_week.join(shop_days, "household_id").join(gap_stats, "household_id", "left").join(q, "household_id", "left")
+    return out.select("household_id", "trips", "shopping_days", "active_weeks",
+                      (F.col("trips") / F.col("active_weeks")).alias("trips_per_active_week"),
+                      "share_weeks_lt_5", "mean_gap", "median_gap", "p90_gap", F.col("max_gap").cast("int").alias("max_gap"))
