@@ -198,3 +198,13 @@ def pair_r(a, b):
     xa, xb = F.when(both, a.cast("double")), F.when(both, b.cast("double"))
     sa, sb = F.stddev_pop(xa), F.stddev_pop(xb)
     return F.when((sa > 0) & (sb > 0), F.covar_pop(xa, xb) / (sa * sb))
+
+
+def fill_from_group(df: DataFrame, key: str, cols: list[str], how: str = "max") -> DataFrame:
+    """Fills nulls in ``cols`` with the group's max (or sum) over rows sharing ``key``.
+
+    Groups are small (e.g. the lines of one receipt), so a window per key is used.
+    """
+    w = Window.partitionBy(key)
+    agg = {"max": F.max, "sum": F.sum}[how]
+    return df.withColumns({c: F.coalesce(F.col(c), agg(c).over(w)) for c in cols})

@@ -40,14 +40,19 @@ def write_table(df: DataFrame, path: str, resume: bool = True, partition_by=None
     return spark.read.parquet(path)
 
 
+# Text is written and read exactly: no trimming of blanks, nulls kept apart from empty text.
+_CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+                "nullValue": "", "emptyValue": '""'}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header line, for hand-off to other tools."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """CSV with a header line, read with a declared schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict, partition_column=None,
