@@ -29,7 +29,9 @@ def test_rerun_and_resume_give_same_tables(spark, odd):
     first = sorted(ingest.receipt_ingest(spark, odd, out).collect())
     counts = {n: spark.read.parquet(os.path.join(out, n)).count()
               for n in ("receipts", "receipt_items", "payments", "quarantine")}
-    again = sorted(ingest.receipt_ingest(spark, odd, out, resume=False).collect())
+    with pytest.raises(FileExistsError):
+        ingest.receipt_ingest(spark, odd, out, resume=False)
+    again = sorted(ingest.receipt_ingest(spark, odd, out + "-again").collect())
     assert again == first
     resumed = sorted(ingest.receipt_ingest(spark, odd, out, resume=True).collect())
     assert resumed == first

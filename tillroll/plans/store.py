@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,10 +45,22 @@ def stage(spark: SparkSession, data_dir: str, name: str, fit, load, extra=None):
         return load(path)
     except Exception:
         model = fit()
-        model.write().overwrite().save(path)
+        save_new(model, path)
         return model
 
 
+def save_new(model, path: str) -> str:
+    """Saves an ML stage to ``path``, or to a fresh sibling folder if ``path``
+    is already taken (an earlier, unfinished save is never deleted)."""
+    try:
+        model.write().save(path)
+        return path
+    except Exception:
+        alt = f"{path}-{uuid.uuid4().hex[:8]}"
+        model.write().save(alt)
+        return alt
+
+
 def table(spark: SparkSession, data_dir: str, name: str, build, extra=None) -> DataFrame:
     """A small derived table: read if written for this data, else built and written."""
     return sinks.write_table(build(), model_dir(spark, data_dir, name, extra), resume=True) \

@@ -87,8 +87,8 @@ def fitted_trip_classifier(spark: SparkSession, data_dir: str, trees: int = 500,
     balanced = N.smote(train, "receipt_id", CLASSIFIER_FEATURES, LABEL, k=5, seed=SPLIT_SEED)
     balanced = balanced.checkpoint(eager=True)
     gbt = ML.boosted_classifier(LABEL, trees, rate, depth).fit(ML.assemble(balanced, CLASSIFIER_FEATURES))
-    chain.write().overwrite().save(os.path.join(path, "chain"))
-    gbt.write().overwrite().save(os.path.join(path, "classifier"))
+    if store.save_new(chain, os.path.join(path, "chain")) == os.path.join(path, "chain"):
+        store.save_new(gbt, os.path.join(path, "classifier"))
     return chain, gbt, test
 
 
@@ -97,7 +97,7 @@ def train_trip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     chain, gbt, test = fitted_trip_classifier(spark, data_dir)
     scored = _scored(test, gbt, PRODUCTION_THRESHOLD)
     report = M.rates(M.confusion_counts(scored, [], LABEL, "prediction"), [], keep_counts=True)
-    report.write.mode("overwrite").parquet(model_dir(spark, data_dir, "trip-classifier-test-metrics"))
+    report.write.parquet(session.new_work_dir(spark, "trip-classifier-test-metrics"))
     return scored
 
 
@@ -127,8 +127,8 @@ def select_from_model(spark: SparkSession, data_dir: str) -> DataFrame:
     _, gbt, _ = fitted_trip_classifier(spark, data_dir)
     imp = gbt.featureImportances.toArray()
     keep = [c for c, v in zip(CLASSIFIER_FEATURES, imp) if v >= imp.mean()]
-    path = model_dir(spark, data_dir, "selected-features")
-    spark.createDataFrame([(c,) for c in keep], "column string").write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(c,) for c in keep], "column string").write.parquet(
+        session.new_work_dir(spark, "selected-features"))
     chain, train, test = encoded_sides(spark, data_dir)
     balanced = N.smote(train, "receipt_id", CLASSIFIER_FEATURES, LABEL, k=5, seed=SPLIT_SEED).checkpoint(eager=True)
     model = ML.boosted_classifier(LABEL).fit(ML.assemble(balanced, keep))
@@ -304,10 +304,10 @@ def fitted_spend_regressor(spark: SparkSession, data_dir: str):
         model = GBTRegressionModel.load(os.path.join(path, "model"))
     except Exception:
         model = ML.boosted_regressor("y").fit(train)
-        model.write().overwrite().save(os.path.join(path, "model"))
-        scaler.write().overwrite().save(os.path.join(path, "scaler"))
-        spark.createDataFrame([(c,) for c in inputs], "column string").write.mode("overwrite").parquet(
-            os.path.join(path, "inputs"))
+        if store.save_new(model, os.path.join(path, "model")) == os.path.join(path, "model"):
+            store.save_new(scaler, os.path.join(path, "scaler"))
+            spark.createDataFrame([(c,) for c in inputs], "column string").write.parquet(
+                os.path.join(path, "inputs"))
     return scaler, inputs, model, train, test
 
 
@@ -323,7 +323,7 @@ def train_spend_regressor(spark: SparkSession, data_dir: str, folds: int = 10) -
     scaler, _, model, train, test = fitted_spend_regressor(spark, data_dir)
     out = _money(scaler, model.transform(test))
     cv = cross_validated_rmse(train, {"boosted_regressor": lambda: ML.boosted_regressor("y")}, folds)
-    cv.write.mode("overwrite").parquet(model_dir(spark, data_dir, "spend-regressor-cv"))
+    cv.write.parquet(session.new_work_dir(spark, "spend-regressor-cv"))
     return out
 
 
@@ -478,9 +478,9 @@ def fitted_class_and_spend(spark: SparkSession, data_dir: str, trees: int = 100)
     clf = ML.forest_classifier(LABEL, trees).fit(ML.assemble(z, [f"z_{c}" for c in class_in]))
     reg = ML.forest_regressor(f"z_{SPEND_TARGET}", trees).fit(ML.assemble(z, [f"z_{c}" for c in spend_in]))
     z.unpersist()
-    scaler.write().overwrite().save(os.path.join(path, "scaler"))
-    clf.write().overwrite().save(os.path.join(path, "classifier"))
-    reg.write().overwrite().save(os.path.join(path, "regressor"))
+    if store.save_new(scaler, os.path.join(path, "scaler")) == os.path.join(path, "scaler"):
+        store.save_new(clf, os.path.join(path, "classifier"))
+        store.save_new(reg, os.path.join(path, "regressor"))
     return scaler, class_in, spend_in, clf, reg
 
 

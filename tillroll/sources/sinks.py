@@ -1,9 +1,9 @@
 """Writing tables so that a rerun or a resume after a stop gives the same result.
 
-Every table is written whole with overwrite semantics (Spark commits a
-folder only when all tasks finish and marks it with ``_SUCCESS``), so a
-repeated write replaces rather than appends, and a resumed run can skip
-tables that were already committed.
+A table is written whole into a folder that does not exist yet; Spark
+commits the folder only when all tasks finish and marks it with
+``_SUCCESS``.  A resumed run reuses committed tables, and nothing here ever
+deletes or overwrites an existing folder.
 """
 
 from __future__ import annotations
@@ -30,13 +30,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, resume: bool = True, partition_by=None) -> DataFrame:
-    """Writes ``df`` to ``path`` as Parquet unless a finished copy is there; returns the table."""
+    """Writes ``df`` to a new folder ``path`` as Parquet and returns the table.
+
+    With ``resume`` a committed table already at ``path`` is reused.  An
+    existing folder is never replaced: the caller picks a new one.
+    """
     spark = df.sparkSession
-    if not (resume and committed(spark, path)):
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+    if resume and committed(spark, path):
+        return spark.read.parquet(path)
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} exists; write to a new folder or resume")
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -46,8 +53,8 @@ _CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailin
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header line, for hand-off to other tools."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """CSV with a header line, for hand-off to other tools, into a new folder."""
+    df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -1,31 +1,29 @@
 """Structured Streaming jobs over arriving receipts.
 
-``upsert_receipts`` keeps a receipt table holding each receipt's latest
-version.  The table is partitioned by ranges of ``receipt_id``; each
-micro-batch merges only the ranges it touches (partition pruning on read,
-dynamic partition overwrite on write), through a staging copy so the table
-is never read and overwritten by the same job.  Merging keeps the greatest
-version per key, which is idempotent: a batch replayed after a failure, or
-rows arriving in another order or batching, give the same table.
-
-``weekly_spend`` also keeps per-household ISO-week totals.  Each batch
-recomputes only the household-weeks it touches, including the weeks of the
-versions it replaces, so a correction moves its contribution and a
-corrected refund leaves its week.
+``upsert_receipts`` keeps a receipt table that resolves to each receipt's
+latest version.  The table is an append-only log partitioned by ranges of
+``receipt_id``: every micro-batch appends its rows, and reading keeps the
+greatest version per key.  Nothing is ever deleted, and keeping the maximum
+is idempotent, so a batch replayed after a failure, or rows arriving in any
+order or batching, resolve to the same table.
+
+``weekly_spend`` also keeps per-household ISO-week totals as a log
+partitioned by week.  Each batch recomputes only the household-weeks it
+touches, including the weeks of the versions it replaces, and appends them
+stamped with the batch id; a week left without trips gets a zero row, so a
+correction moves its contribution and a corrected refund leaves its week.
+Reading keeps the newest row per household-week and drops zero rows.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import calendar as cal
 from ..sources import clean
 from ..sources.schemas import RECEIPTS
-from pyspark.sql import types as T
-
 from ..sources.sinks import path_exists
 
 RANGE_SPAN = 1_000_000
@@ -37,7 +35,8 @@ TABLE_SCHEMA = T.StructType([f for f in RECEIPTS.fields if f.name in TABLE_COLUM
 WEEK_SCHEMA = T.StructType([
     T.StructField("household_id", T.LongType()), T.StructField("week", T.StringType()),
     T.StructField("trips", T.LongType()), T.StructField("items", T.LongType()),
-    T.StructField("spend", T.DecimalType(28, 2)), T.StructField("week_start", T.DateType())])
+    T.StructField("spend", T.DecimalType(28, 2)), T.StructField("batch_id", T.LongType()),
+    T.StructField("week_start", T.DateType())])
 
 
 def read_receipt_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -53,54 +52,47 @@ def _id_range(col="receipt_id"):
 
 
 def _latest(df: DataFrame) -> DataFrame:
-    return clean.latest_by(df.select(*TABLE_COLUMNS), "receipt_id", "date_added", TABLE_COLUMNS)
+    out = clean.latest_by(df.select(*TABLE_COLUMNS), "receipt_id", "date_added", TABLE_COLUMNS)
+    return out.select(*TABLE_COLUMNS)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, staging: str, part: str) -> None:
-    df.write.mode("overwrite").parquet(staging)
-    staged = df.sparkSession.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(part).parquet(path))
+def _log(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
-def _existing(spark: SparkSession, path: str, schema, part: str, values: list) -> DataFrame | None:
-    """Rows of the given partitions of a partitioned table, or None before its first write."""
-    if not values or not path_exists(spark, path):
-        return None
-    return spark.read.schema(schema).parquet(path).filter(F.col(part).isin(values))
+def read_receipt_table(spark: SparkSession, table: str, ranges: list | None = None) -> DataFrame:
+    """The receipt table: latest version per receipt_id over the log (optionally some id ranges)."""
+    log = spark.read.schema(TABLE_SCHEMA).parquet(table)
+    if ranges is not None:
+        log = log.filter(F.col("id_range").isin(ranges))
+    return _latest(log)
 
 
-def merge_receipts(batch: DataFrame, table: str, batch_id: int) -> tuple[DataFrame | None, list]:
-    """Merges one batch into the receipt table; returns (replaced versions, touched ranges)."""
+def merge_receipts(batch: DataFrame, table: str) -> DataFrame | None:
+    """Appends one batch to the receipt log; returns the versions it may replace."""
     spark = batch.sparkSession
-    new = _latest(batch).withColumn("id_range", _id_range())
-    ranges = [r[0] for r in new.select("id_range").distinct().collect()]
-    old = _existing(spark, table, TABLE_SCHEMA, "id_range", ranges)
+    new = _latest(batch).withColumn("id_range", _id_range()).cache()
     replaced = None
-    if old is not None:
-        replaced = old.join(new.select("receipt_id"), "receipt_id", "left_semi")
+    if path_exists(spark, table):
+        ranges = [r[0] for r in new.select("id_range").distinct().collect()]
+        replaced = read_receipt_table(spark, table, ranges).join(new.select("receipt_id"), "receipt_id", "left_semi")
         replaced = replaced.cache()
         replaced.count()
-        merged = _latest(old.select(*TABLE_COLUMNS).unionByName(new.select(*TABLE_COLUMNS)))
-    else:
-        merged = new.select(*TABLE_COLUMNS)
-    merged = merged.withColumn("id_range", _id_range())
-    _overwrite_partitions(merged, table, os.path.join(table, "_staging", f"batch={batch_id}"), "id_range")
-    return replaced, ranges
-
-
-def read_receipt_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*TABLE_COLUMNS)
+    new.write.mode("append").partitionBy("id_range").parquet(table)
+    new.unpersist()
+    return replaced
 
 
 def upsert_receipts(spark: SparkSession, source: str, table: str, checkpoint: str,
                     files_per_batch: int | None = None) -> DataFrame:
-    """Streams receipts from ``source`` into the upserted table at ``table`` until
-    the input available now is consumed; restarts resume from ``checkpoint``."""
+    """Streams receipts from ``source`` into the receipt log at ``table`` until the
+    input available now is consumed; restarts resume from ``checkpoint``."""
     stream = read_receipt_stream(spark, source, files_per_batch)
 
     def apply(batch, batch_id):
-        merge_receipts(batch, table, batch_id)
+        replaced = merge_receipts(batch, table)
+        if replaced is not None:
+            replaced.unpersist()
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
@@ -113,41 +105,46 @@ def _with_week(df: DataFrame) -> DataFrame:
     return df.withColumn("week", cal.iso_week_key(d)).withColumn("week_start", cal.iso_week_start(d))
 
 
+def read_weekly(spark: SparkSession, weekly: str) -> DataFrame:
+    """Weekly totals: the newest row per household-week, weeks without trips left out."""
+    log = spark.read.schema(WEEK_SCHEMA).parquet(weekly)
+    keyed = log.withColumn("_key", F.struct("household_id", "week"))
+    latest = keyed.groupBy("_key").agg(F.max(F.struct("batch_id", *WEEK_COLUMNS)).alias("_v"))
+    return latest.select(*[F.col(f"_v.{c}").alias(c) for c in WEEK_COLUMNS]).filter(F.col("trips") > 0)
+
+
 def weekly_spend(spark: SparkSession, source: str, table: str, weekly: str, checkpoint: str,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Streams receipts, keeps the receipt table upserted and the household
-    ISO-week totals of trips (positive totals) up to date at ``weekly``."""
+    """Streams receipts, keeps the receipt log and the household ISO-week totals
+    of trips (positive totals) up to date at ``weekly``."""
     stream = read_receipt_stream(spark, source, files_per_batch)
 
     def apply(batch, batch_id):
         batch = batch.cache()
-        replaced, _ = merge_receipts(batch, table, batch_id)
-        keys = _with_week(batch).select("household_id", "week_start")
+        replaced = merge_receipts(batch, table)
+        keys = _with_week(batch).select("household_id", "week", "week_start")
         if replaced is not None:
-            keys = keys.unionByName(_with_week(replaced).select("household_id", "week_start"))
+            keys = keys.unionByName(_with_week(replaced).select("household_id", "week", "week_start"))
         keys = keys.distinct().cache()
-        weeks = [r[0] for r in keys.select("week_start").distinct().collect()]
-        lo, hi = min(weeks), max(weeks)
+        bounds = keys.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi")).first()
         recent = read_receipt_table(spark, table).filter(
-            F.col("receipt_date").between(F.lit(lo), F.date_add(F.lit(hi), 6)))
-        trips = _with_week(recent.filter(F.col("total_price") > 0)).join(keys, ["household_id", "week_start"],
-                                                                          "left_semi")
-        fresh = trips.groupBy("household_id", "week", "week_start").agg(
+            F.col("receipt_date").between(F.lit(bounds["lo"]), F.date_add(F.lit(bounds["hi"]), 6)))
+        trips = _with_week(recent.filter(F.col("total_price") > 0)).join(
+            keys.select("household_id", "week"), ["household_id", "week"], "left_semi")
+        fresh = trips.groupBy("household_id", "week").agg(
             F.count(F.lit(1)).alias("trips"), F.sum(F.col("total_nbr_of_items").cast("bigint")).alias("items"),
             F.sum("total_price").alias("spend"))
-        old = _existing(spark, weekly, WEEK_SCHEMA, "week_start", weeks)
-        if old is not None:
-            kept = old.select(*WEEK_COLUMNS).join(keys, ["household_id", "week_start"], "left_anti")
-            fresh = kept.unionByName(fresh.select(*WEEK_COLUMNS))
-        out = fresh.select(*WEEK_COLUMNS)
-        if path_exists(spark, weekly) or out.take(1):
-            _overwrite_partitions(out, weekly, os.path.join(weekly, "_staging", f"batch={batch_id}"), "week_start")
-        batch.unpersist()
-        keys.unpersist()
-        if replaced is not None:
-            replaced.unpersist()
+        rows = keys.join(fresh, ["household_id", "week"], "left").select(
+            "household_id", "week", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"),
+            F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
+            F.coalesce("spend", F.lit(0).cast("decimal(28,2)")).alias("spend"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"), "week_start")
+        rows.write.mode("append").partitionBy("week_start").parquet(weekly)
+        for df in (batch, keys, replaced):
+            if df is not None:
+                df.unpersist()
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.schema(WEEK_SCHEMA).parquet(weekly).select(*WEEK_COLUMNS)
+    return read_weekly(spark, weekly)
