@@ -4,8 +4,8 @@ num AS (SELECT receipt_id, total_price::DOUBLE AS _t,
                COLUMNS(* EXCLUDE (household_id, receipt_id, receipt_date, week, venue, payment_type, card_source,
                                   week_day_name, part_of_day, total_price, total_exp_wk_perc))::DOUBLE FROM wide),
 u AS (UNPIVOT num ON COLUMNS(* EXCLUDE (receipt_id, _t)) INTO NAME "column" VALUE x),
-allc AS (SELECT DISTINCT "column" FROM (UNPIVOT (SELECT * FROM num LIMIT 1) ON COLUMNS(* EXCLUDE (receipt_id, _t))
-                                        INTO NAME "column" VALUE x)),
+allc AS (SELECT DISTINCT "column" FROM (UNPIVOT (SELECT coalesce(COLUMNS(* EXCLUDE (receipt_id, _t)), 0) FROM num LIMIT 1)
+                                        ON COLUMNS(*) INTO NAME "column" VALUE x)),
 tb AS (SELECT min(_t) AS lo, max(_t) AS hi FROM num),
 xb AS (SELECT "column", min(x) AS lo, max(x) AS hi FROM u GROUP BY "column"),
 coded AS (SELECT u."column",
