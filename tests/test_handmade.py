@@ -11,7 +11,6 @@ import tempfile
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillroll.plans.baskets import basket_features_frame
 from tillroll.plans.features import receipt_features_frame

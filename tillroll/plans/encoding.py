@@ -18,7 +18,6 @@ from ..operators import encoders as E
 from ..operators import trips as tr
 from ..sources.tables import Tables
 from .features import receipt_features_frame, trip_rows
-from .reports import numeric_feature_columns
 
 SPEND_CAP = 200
 QUANTILE_CAPS = {

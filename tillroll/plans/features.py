@@ -7,7 +7,6 @@ returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions import rules as R
 from ..operators import categories as cat

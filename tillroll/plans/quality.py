@@ -15,7 +15,6 @@ from ..operators import stats
 from ..operators.ordered import exact_quantiles
 from ..sources import clean
 from ..sources.tables import Tables
-from .baskets import scores_with_baskets
 
 PRODUCTION_THRESHOLD = 0.14
 # Thresholds for choosing an operating point: 0.05 to 0.95 in steps of 0.05,

@@ -30,7 +30,7 @@ from ..sources.tables import Tables
 from .encoding import CLASSIFIER_FEATURES, LABEL, encoder_chain
 from .features import receipt_features_frame
 from .sampling import SPLIT_KEYS, SPLIT_SEED, TEST_SHARE
-from .selection import MI_TARGET, mi_candidates, mutual_information, select_percentile
+from .selection import select_percentile
 
 PRODUCTION_THRESHOLD = 0.14
 # Folds are fitted from this many driver threads at once; each fit is a
