@@ -256,8 +256,23 @@ def scaled_spend_sides(spark: SparkSession, data_dir: str, inputs=None):
     test = rows.filter(F.col("side") == "test")
     scaler = E.StandardScaler(inputCols=[*inputs, SPEND_TARGET],
                               outputCols=[*[f"z_{c}" for c in inputs], "y"]).fit(train)
-    prep = lambda df: ML.assemble(scaler.transform(df), [f"z_{c}" for c in inputs]).select(
-        "receipt_id", "household_id", "week", F.col(SPEND_TARGET).cast("double").alias("target"), "y", ML.FEATURES)
+    zcols = [f"z_{c}" for c in inputs]
+    # Standardized inputs are clipped to their training range, so linear and
+    # polynomial models never extrapolate beyond what they were fitted on.
+    bounds = scaler.transform(train).agg(*[F.min(c).alias(f"lo_{c}") for c in zcols],
+                                         *[F.max(c).alias(f"hi_{c}") for c in zcols]).first()
+
+    def clip(c):
+        lo, hi = bounds[f"lo_{c}"], bounds[f"hi_{c}"]
+        if lo is None:
+            return F.col(c)
+        return F.when(F.col(c) < lo, F.lit(lo)).when(F.col(c) > hi, F.lit(hi)).otherwise(F.col(c)).alias(c)
+
+    def prep(df):
+        z = scaler.transform(df)
+        z = z.select(*[c for c in z.columns if c not in zcols], *[clip(c) for c in zcols])
+        return ML.assemble(z, zcols).select(
+            "receipt_id", "household_id", "week", F.col(SPEND_TARGET).cast("double").alias("target"), "y", ML.FEATURES)
     return scaler, inputs, prep(train).persist(), prep(test)
 
 
