@@ -6,14 +6,18 @@ Scores are de-duplicated by ``score_id`` and grouped by ``cohort``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import session
 from ..operators import drift as D
 from ..operators import metrics as M
 from ..operators import stats
 from ..operators.ordered import exact_quantiles
 from ..sources import clean
+from ..sources import sinks
 from ..sources.tables import Tables
 
 PRODUCTION_THRESHOLD = 0.14
@@ -149,8 +153,9 @@ def classifier_quality_report(spark: SparkSession, data_dir: str, t: float = PRO
     prec, rec = F.try_divide(tp, tp + fp), F.try_divide(tp, tp + fn)
     x = x.select("*", prec.alias("precision"), rec.alias("recall"))
     f1 = F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
-    return x.select("cohort", "class", "support", "tp", "fp", "fn", "precision", "recall",
-                    f1.alias("f1"), "accuracy")
+    report = x.select("cohort", "class", "support", "tp", "fp", "fn", "precision", "recall",
+                      f1.alias("f1"), "accuracy")
+    return sinks.write_table(report, os.path.join(session.new_work_dir(spark, "classifier-quality"), "report"))
 
 
 def _scores_and_baskets(spark, data_dir) -> DataFrame:

@@ -338,7 +338,10 @@ def train_spend_regressor(spark: SparkSession, data_dir: str, folds: int = 10) -
     scaler, _, model, train, test = fitted_spend_regressor(spark, data_dir)
     out = _money(scaler, model.transform(test))
     cv = cross_validated_rmse(train, {"boosted_regressor": lambda: ML.boosted_regressor("y")}, folds)
-    cv.write.parquet(session.new_work_dir(spark, "spend-regressor-cv"))
+    run_dir = session.new_work_dir(spark, "spend-regressor-metrics")
+    cv.write.parquet(os.path.join(run_dir, "cross_validation"))
+    M.regression_errors(out.withColumn("_all", F.lit(1)), ["_all"], "target", "prediction").drop("_all") \
+        .write.parquet(os.path.join(run_dir, "test"))
     return out
 
 
