@@ -86,13 +86,15 @@ def category_long(df: DataFrame, rules: list[R.Rule]) -> DataFrame:
 
 
 def category_wide_columns(rules: list[R.Rule]):
-    """The seven wide feature columns of every category."""
-    cols = []
+    """The wide category columns: every category's count first, then per
+    category its receipt count, weekly count and share, spend, weekly spend
+    and spend share."""
+    counts, details = [], []
     for r in rules:
         c = r.category
         n, N, s, S = F.col(f"n_{c}"), F.col(f"wn_{c}"), F.col(f"s_{c}"), F.col(f"ws_{c}")
-        cols += [
-            n.alias(c),
+        counts.append(n.alias(c))
+        details += [
             n.alias(f"{c}_receipt"),
             N.alias(f"{c}_wk"),
             F.when(N == 0, F.lit(0.0)).otherwise(n.cast("double") / N.cast("double")).alias(f"{c}_wk_perc"),
@@ -101,16 +103,15 @@ def category_wide_columns(rules: list[R.Rule]):
             F.when((n > 0) & (S != 0), s.cast("double") / S.cast("double")).otherwise(F.lit(0.0))
              .alias(f"{c}_wk_exp_perc"),
         ]
-    return cols
+    return counts + details
 
 
 def category_wide_names(rules: list[R.Rule]) -> list[str]:
-    out = []
+    names = [r.category for r in rules]
     for r in rules:
         c = r.category
-        out += [c, f"{c}_receipt", f"{c}_wk", f"{c}_wk_perc", f"{c}_exp_receipt",
-                f"{c}_exp_wk", f"{c}_wk_exp_perc"]
-    return out
+        names += [f"{c}_receipt", f"{c}_wk", f"{c}_wk_perc", f"{c}_exp_receipt", f"{c}_exp_wk", f"{c}_wk_exp_perc"]
+    return names
 
 
 def line_tags(lines: DataFrame, receipts_venue: DataFrame, rules: list[R.Rule]) -> DataFrame:

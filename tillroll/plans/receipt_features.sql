@@ -1,3 +1,3 @@
--- The wide trip table (column order differs from the job's; compare by name).
+-- The wide trip table: trip features, every category's count, then each category's details.
 WITH {trips_common}, {wide_common}
 SELECT * FROM wide
