@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,8 @@ from .text import buffers, row_groups, saved, utf8, words
 
 #: Labelled documents that a model is fitted on at most, chosen by a hash of their doc_id.
 MAX_LABELLED = 20_000
+#: Least difference between a term's share of toxic documents and the overall share.
+MIN_DIFFERENCE = 0.3
 #: Hash values of terms.
 TERM_BUCKETS = 1 << 22
 
@@ -59,7 +61,7 @@ def _labelled_terms(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.select("doc_id", "label", "text").mapInArrow(run, "doc_id long, label double, terms array<long>")
 
 
-def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, min_documents: int = 3, min_deviations: float = 4.5) -> TermModel:
+def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, min_documents: int = 5, min_deviations: float = 6.0) -> TermModel:
     """Fits a model to ``labels`` (``doc_id``, ``toxic`` of 0 or 1).
 
     At most MAX_LABELLED labels are used; ``usable`` may exclude some.  The
@@ -79,14 +81,16 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, min_do
     none = TermModel(np.zeros(0, np.int64), float(np.log((share + 1e-6) / (1 - share + 1e-6))) if total else -40.0, np.zeros(0), np.zeros((0, 1)))
     if not 0 < share < 1:
         return none
-    counted = rows.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate"))
+    # Copies of one text say no more than the text itself.
+    each = rows.groupBy(F.xxhash64("terms").alias("text")).agg(F.first("terms").alias("terms"), F.avg("label").alias("label"))
+    counted = each.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate"))
     deviations = F.abs(F.col("rate") - share) / F.sqrt(F.lit(share * (1 - share)) / F.col("n"))
     # Each document has few terms this far from chance, so this list stays short.
-    terms = np.array(sorted(r.term for r in counted.filter((F.col("n") >= min_documents) & (deviations >= min_deviations)).select("term").collect()), np.int64)
+    terms = np.array(sorted(r.term for r in counted.filter((F.col("n") >= min_documents) & (deviations >= min_deviations) & (F.abs(F.col("rate") - share) >= MIN_DIFFERENCE)).select("term").collect()), np.int64)
     if not len(terms):
         return none
-    held = F.array(*[F.array_contains("terms", F.lit(int(t))).cast("double") for t in terms])
-    points = saved(rows.select("label", held.alias("x")), "term-features").select("label", array_to_vector("x").alias("features"))
+    held = CountVectorizerModel.from_vocabulary([str(t) for t in terms], inputCol="terms", outputCol="features").setBinary(True)
+    points = saved(held.transform(rows.select("label", F.col("terms").cast("array<string>").alias("terms"))).select("label", "features"), "term-features")
     fm = FMClassifier(factorSize=4, maxIter=60, stepSize=0.3, regParam=1e-4, seed=3).fit(points)
     return TermModel(terms, float(fm.intercept), fm.linear.toArray(), fm.factors.toArray())
 
