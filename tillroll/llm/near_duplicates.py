@@ -4,9 +4,9 @@ Documents are sets of word shingles.  Each set gets a sketch of minwise
 hashes.  In several independent trees, every node picks a few sketch positions
 at random and sends its documents to a child per position and value, so
 similar documents keep meeting while others part.  A node with few documents
-compares them all; a node that stays large is a dense group, whose documents
-are first compared with one of them and then only across the components that
-are left.  Every link is confirmed on the full sets.
+compares them all.  A large node compares its documents with one of them; if
+that joins them all it is done, else they go on to the next level.  Every link is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -74,28 +74,20 @@ def _branches(nodes: DataFrame, threshold: float) -> DataFrame:
     return nodes.select("node", "doc", "sketch").mapInArrow(run, "node long, doc long")
 
 
-def candidate_pairs(sketches: DataFrame, threshold: float, trees: int, leaf: int, depth: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) that met in a small node or with a large node's pivot, and the
-    members (node, doc) of nodes that are still large after ``depth`` levels."""
-    roots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda t: F.xxhash64(t)))
-    level = sketches.select(roots.alias("node"), "doc", "sketch")
-    pairs = None
-    for step in range(depth):
-        level = saved(_branches(level, threshold), "nodes")
-        sizes = level.groupBy("node").agg(F.count(F.lit(1)).alias("size"),
-                                          F.min(F.struct(F.xxhash64("doc", "node"), "doc")).alias("pivot")).filter("size > 1")
-        level = saved(level.join(sizes.select("node", "size", F.col("pivot.doc").alias("pivot")), "node"), "shared-nodes")
-        few = level.filter(F.col("size") <= leaf)
-        met = few.select("node", F.col("doc").alias("a")).join(few.select("node", F.col("doc").alias("b")), "node") \
-                 .filter("a < b").select("a", "b")
-        level = level.filter(F.col("size") > leaf)
-        met = met.unionByName(level.filter("doc != pivot").select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")))
-        pairs = met if pairs is None else pairs.unionByName(met)
-        rest = level.select("node", "doc")
-        if level.isEmpty():
-            break
-        level = rest.join(sketches, "doc").select("node", "doc", "sketch")
-    return pairs.distinct(), rest
+def _shared_nodes(level: DataFrame, step: int) -> DataFrame:
+    """Members (node, doc) of nodes with several documents, the node's size and its
+    pivot: the first document in an order that all nodes of a level have in common,
+    so that a group that meets in many nodes is compared with few pivots."""
+    sizes = level.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("doc", F.lit(step)), "doc")).alias("pivot")).filter("size > 1")
+    return level.join(sizes.select("node", "size", F.col("pivot.doc").alias("pivot")), "node")
+
+
+def _meetings(shared: DataFrame, leaf: int) -> DataFrame:
+    """Pairs (a, b) to compare: all of a small node, and each document of a large one with its pivot."""
+    few = shared.filter(F.col("size") <= leaf)
+    met = few.select("node", F.col("doc").alias("a")).join(few.select("node", F.col("doc").alias("b")), "node").filter("a < b").select("a", "b")
+    star = shared.filter((F.col("size") > leaf) & (F.col("doc") != F.col("pivot")))
+    return met.unionByName(star.select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b"))).distinct()
 
 
 def _resembling(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
@@ -148,6 +140,15 @@ def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a", "left").join(side("b"), "b", "left").filter(own("a") != own("b")).select("a", "b")
 
 
+def _divided(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of nodes that hold several components, with their component and the
+    node's largest one (``main``)."""
+    member = nodes.join(components.withColumnRenamed("node", "doc"), "doc", "left").select("node", "doc", F.coalesce("component", "doc").alias("component"))
+    parts = member.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = parts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("m"), F.count(F.lit(1)).alias("parts"))
+    return member.join(main.filter("parts > 1").select("node", F.col("m.component").alias("main")), "node")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, trees: int = 16, leaf: int = 24,
                     depth: int = 4) -> DataFrame:
     """Groups of documents linked by shingle sets with a Jaccard similarity of at
@@ -169,30 +170,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     sketches = saved(named.groupBy("set_key").agg(F.min(F.struct("doc_id", "sketch")).alias("s"))
                           .select("set_key", F.col("s.doc_id").alias("doc"), F.col("s.sketch").alias("sketch")), "sets")
     vertices = sketches.select("doc", "sketch")
-    pairs, dense = candidate_pairs(vertices, threshold, trees, leaf, depth)
-    pairs = saved(_resembling(pairs, vertices, threshold), "pairs")
-    dense = saved(dense, "dense-nodes")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).unionByName(dense.select("doc")).distinct()
-    sets = saved(_full_sets(docs, wanted, shingle_words), "shingles")
-
-    # First the most similar earlier partner of each document; then only pairs that it left apart.
-    best = pairs.groupBy("b").agg(F.max(F.struct("alike", "a")).alias("m")).select(F.col("m.a").alias("a"), "b")
-    links = saved(_confirmed(best, sets, percent), "links")
-    found = connected_components(links)
-    links = links.unionByName(saved(_confirmed(_across(pairs, found), sets, percent), "links"))
-    found = saved(connected_components(links), "components")
-
-    # Dense nodes: documents outside a node's largest component meet all others of the node.
-    if not dense.isEmpty():
-        member = dense.join(found.withColumnRenamed("node", "doc"), "doc", "left") \
-                      .select("node", "doc", F.coalesce("component", "doc").alias("component"))
-        parts = member.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
-        main = parts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("m"), F.count(F.lit(1)).alias("parts")) \
-                    .filter("parts > 1").select("node", F.col("m.component").alias("main"))
-        split = saved(member.join(main, "node"), "split-nodes")
-        left = split.filter("component != main").select("node", F.col("doc").alias("x"), F.col("component").alias("cx"))
-        apart = left.join(split, "node").filter("cx != component") \
-                    .select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct()
+    roots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda t: F.xxhash64(t)))
+    level = vertices.select(roots.alias("node"), "doc", "sketch")
+    links = found = sets = None
+    for step in range(depth):
+        shared = saved(_shared_nodes(saved(_branches(level, threshold), "nodes"), step), "shared-nodes")
+        dense = shared.filter(F.col("size") > leaf).select("node", "doc")
+        pairs = _meetings(shared, leaf)
+        pairs = saved(_resembling(pairs if found is None else _across(pairs, found), vertices, threshold), "pairs")
+        if sets is None:
+            # Documents that meet at a later level are members of a large node now.
+            wanted = pairs.select("a").union(pairs.select("b")).union(dense.select("doc")).toDF("doc").distinct()
+            sets = saved(_full_sets(docs, wanted, shingle_words), "shingles")
+        # First the most similar earlier partner of each document; then only pairs that it left apart.
+        best = pairs.groupBy("b").agg(F.max(F.struct("alike", "a")).alias("m")).select(F.col("m.a").alias("a"), "b")
+        for chosen in (best, pairs):
+            new = saved(_confirmed(chosen if found is None else _across(chosen, found), sets, percent), "links")
+            links = new if links is None else links.unionByName(new)
+            found = saved(connected_components(links), "components")
+        # A node whose documents are all in one component is done.
+        dense = saved(_divided(dense, found), "divided-nodes")
+        if dense.isEmpty():
+            break
+        level = dense.join(vertices, "doc").select("node", "doc", "sketch")
+    else:
+        # Documents outside a node's largest component meet all others of the node.
+        left = dense.filter("component != main").select("node", F.col("doc").alias("x"), F.col("component").alias("cx"))
+        apart = left.join(dense, "node").filter("cx != component").select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct()
         more = saved(_confirmed(_resembling(apart, vertices, threshold), sets, percent), "links")
         if not more.isEmpty():
             found = saved(connected_components(links.unionByName(more)), "components")

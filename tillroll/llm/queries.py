@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import new_work_dir
+
 from . import exact_duplicates as exact
 from . import near_duplicates as near
-from . import packing, repeated_passages, toxicity
+from . import fingerprints, packing, piece_tokens, repeated_passages, sharding, token_files, toxicity, url_filter
 from .text import documents
 
+#: Hosts and paths that are allowed or blocked whatever the URL looks like.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's length bucket, batch and place in it."""
@@ -37,3 +45,34 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates over four-word shingles."""
     return near.near_duplicates(documents(spark, data_dir), shingle_words=4)
+
+
+def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens, written to token files and read back."""
+    path = new_work_dir(spark, "token-files")
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    token_files.write_token_files(documents(spark, data_dir), path, tokenizer, end_id=1)
+    return token_files.token_digests(spark, path)
+
+
+def piece_token_parity(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece tokens, compared with the model's own library."""
+    model = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return piece_tokens.encode_and_verify(documents(spark, data_dir), model)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules or else by its looks."""
+    pages = documents(spark, data_dir, "pages")
+    return url_filter.verdicts(pages, URL_RULES, url_filter.fit(url_filter.labelled_by_words(pages)))
+
+
+def fingerprint_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how near an edited and another text come to it."""
+    return fingerprints.edit_trial(documents(spark, data_dir))
+
+
+def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard out of 24 and its place in it."""
+    shards = sharding.assign(documents(spark, data_dir), 24)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
