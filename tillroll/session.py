@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -33,7 +35,22 @@ def build_session(master: str | None = None, app: str = "tillroll",
             settings["spark.driver.memory"] = "12g"
     for key, value in {**settings, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    return ship_package(builder.getOrCreate())
+
+
+def ship_package(spark: SparkSession) -> SparkSession:
+    """Sends this package to the session's Python workers, once per application, so
+    that functions that run in them find it wherever the job was started."""
+    package = Path(__file__).parent
+    name = f"{package.name}-package.zip"
+    if not any(str(f).endswith(name) for f in spark.sparkContext._python_includes):
+        archive = os.path.join(tempfile.mkdtemp(prefix=f"{package.name}-"), name)
+        with zipfile.ZipFile(archive, "w") as z:
+            for f in sorted(package.rglob("*")):
+                if f.suffix in (".py", ".sql"):
+                    z.write(f, f.relative_to(package.parent))
+        spark.sparkContext.addPyFile(archive)
+    return spark
 
 
 def _is_local(spark: SparkSession) -> bool:
