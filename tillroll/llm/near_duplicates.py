@@ -22,6 +22,8 @@ from .components import connected_components
 from .text import buffers, mix, saved, shingle_sets, utf8
 
 POSITIONS = 64
+#: Documents in a block of a large family.
+BLOCK_DOCS = 256
 _FACTORS = np.random.default_rng(11).integers(1, 2**62, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -149,8 +151,63 @@ def _divided(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return member.join(main.filter("parts > 1").select("node", F.col("m.component").alias("main")), "node")
 
 
+def _common(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all sets in ``x`` with all in ``y``, as products
+    of 0/1 matrices, some thousand shingles at a time."""
+    values, column, times = np.unique(np.concatenate([*x, *y]), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(x) + len(y)), [len(s) for s in (*x, *y)])
+    # Shingles that only one set holds are in no intersection.
+    shared = times[column] > 1
+    owner, column = owner[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column, width = owner[order], column[order], 4096
+    total = np.zeros((len(x), len(y)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        i, j = np.searchsorted(column, (start, start + width))
+        held = np.zeros((len(x) + len(y), width), np.float32)
+        held[owner[i:j], column[i:j] - start] = 1
+        total += held[:len(x)] @ held[len(x):].T
+    return total
+
+
+def _links_between_components(dense: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components in nodes that stayed large to the end.
+
+    Nodes that share documents form a family.  In each family, the documents
+    outside the largest component meet all others, block by block, so a task
+    holds two blocks however large the family is.  Of a document's links to one
+    component, one per block is returned.
+    """
+    def compare(group: pa.Table) -> pa.Table:
+        left = group.column("left").to_numpy()
+        doc, component = (group.column(c).to_numpy() for c in ("doc", "component"))
+        hashes = [np.frombuffer(h, np.uint64) for h in group.column("hashes").to_pylist()]
+        x, y = np.flatnonzero(left), np.flatnonzero(~left)
+        common, size = _common([hashes[i] for i in x], [hashes[i] for i in y]), np.array([len(h) for h in hashes])
+        union = size[x][:, None] + size[y] - common
+        i, j = np.nonzero((100 * common >= percent * union) & (component[x][:, None] != component[y]))
+        _, one = np.unique(np.stack([i, component[y][j]]), axis=1, return_index=True)
+        return pa.table({"a": doc[x][i[one]], "b": doc[y][j[one]]})
+
+    firsts = dense.groupBy("node").agg(F.min("doc").alias("first"))
+    family = connected_components(dense.join(firsts, "node").select(F.col("doc").alias("a"), F.col("first").alias("b"))) \
+        .select(F.col("node").alias("doc"), F.col("component").alias("family"))
+    member = saved(dense.select("doc", "component").distinct().join(family, "doc"), "families")
+    parts = member.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"))
+    blocks = lambda n: F.ceil(n / BLOCK_DOCS).cast("int")
+    main = parts.groupBy("family").agg(F.max(F.struct("n", "component")).alias("m"), F.sum("n").alias("n")) \
+                .select("family", F.col("m.component").alias("main"), blocks(F.col("n") - F.col("m.n")).alias("rows"), blocks(F.col("n")).alias("columns")).filter("rows > 0")
+    placed = member.join(main, "family").join(sets, "doc")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    own = lambda count: F.pmod(F.xxhash64("doc"), F.col(count)).cast("int")
+    rest = ("doc", "component", "hashes")
+    x = placed.filter("component != main").select("family", own("rows").alias("row"), every("columns").alias("column"), F.lit(True).alias("left"), *rest)
+    y = placed.select("family", every("rows").alias("row"), own("columns").alias("column"), F.lit(False).alias("left"), *rest)
+    return x.unionByName(y).groupBy("family", "row", "column").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, trees: int = 16, leaf: int = 24,
-                    depth: int = 4) -> DataFrame:
+                    depth: int = 3) -> DataFrame:
     """Groups of documents linked by shingle sets with a Jaccard similarity of at
     least ``percent`` / 100, directly or through other documents.
 
@@ -194,12 +251,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             break
         level = dense.join(vertices, "doc").select("node", "doc", "sketch")
     else:
-        # Documents outside a node's largest component meet all others of the node.
-        left = dense.filter("component != main").select("node", F.col("doc").alias("x"), F.col("component").alias("cx"))
-        apart = left.join(dense, "node").filter("cx != component").select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct()
-        more = saved(_confirmed(_resembling(apart, vertices, threshold), sets, percent), "links")
-        if not more.isEmpty():
-            found = saved(connected_components(links.unionByName(more)), "components")
+        more = saved(_links_between_components(dense, sets, percent), "links")
+        found = saved(connected_components(links.unionByName(more)), "components")
 
     classes = sketches.select("set_key", "doc").join(found.withColumnRenamed("node", "doc"), "doc", "left") \
                       .select("set_key", F.coalesce("component", "doc").alias("component"))
