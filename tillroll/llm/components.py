@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .text import saved
@@ -21,15 +21,12 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .filter("u > v").distinct()
     edges = saved(edges, "links")
     before = None
+    least = F.min("v").over(Window.partitionBy("u"))
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        down = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(down, "u")
-        small = small.select(F.col("v").alias("u"), F.col("m").alias("v")) \
-                     .unionByName(small.select("u", F.col("m").alias("v"))).filter("u > v").distinct()
-        edges = saved(small, "links")
+        large = both.withColumn("m", F.least(least, F.col("u"))).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = large.withColumn("m", least).select("u", F.explode(F.array("u", "v")).alias("v"), "m").filter("v > m")
+        edges = saved(small.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "links")
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -239,12 +239,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             # Documents that meet at a later level are members of a large node now.
             wanted = pairs.select("a").union(pairs.select("b")).union(dense.select("doc")).toDF("doc").distinct()
             sets = saved(_full_sets(docs, wanted, shingle_words), "shingles")
-        # First the most similar earlier partner of each document; then only pairs that it left apart.
-        best = pairs.groupBy("b").agg(F.max(F.struct("alike", "a")).alias("m")).select(F.col("m.a").alias("a"), "b")
-        for chosen in (best, pairs):
-            new = saved(_confirmed(chosen if found is None else _across(chosen, found), sets, percent), "links")
-            links = new if links is None else links.unionByName(new)
-            found = saved(connected_components(links), "components")
+        if found is None:
+            # First the most similar earlier partner of each document; then only pairs that it left apart.
+            best = pairs.groupBy("b").agg(F.max(F.struct("alike", "a")).alias("m")).select(F.col("m.a").alias("a"), "b")
+            links = saved(_confirmed(best, sets, percent), "links")
+            pairs = _across(pairs, saved(connected_components(links), "components"))
+        links = links.unionByName(saved(_confirmed(pairs, sets, percent), "links"))
+        found = saved(connected_components(links), "components")
         # A node whose documents are all in one component is done.
         dense = saved(_divided(dense, found), "divided-nodes")
         if dense.isEmpty():
