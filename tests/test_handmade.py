@@ -91,3 +91,21 @@ def test_baskets_are_isolated(spark):
     assert got[101]["total_nbr_of_items"] == 1
     # A household without history still gets a row: the basket alone.
     assert got[102]["nbr_items_per_wk"] == 0 and got[102]["bread_wk"] == 0 and got[102]["date_diff"] == 0
+
+
+def test_edges_of_caps_bins_and_drift(spark):
+    """Integer columns keep fractional caps, values on an edge open their bin, and columns
+    with one value or without a baseline have no z."""
+    from tillroll.operators import drift, encoders, stats
+    ints = spark.createDataFrame([(v,) for v in (1, 2, 3, 4, 100)], "v bigint")
+    capped = encoders.QuantileCapper(inputCols=["v"], outputCols=["c"], quantiles=[0.95]).fit(ints).transform(ints)
+    assert abs(max(r.c for r in capped.collect()) - 80.8) < 1e-9
+    values = [i * 0.1 for i in range(31)]
+    rows = stats.equal_width_histogram(spark.createDataFrame([(v,) for v in values], "x double"), "x", 7).collect()
+    for r in rows:
+        assert r["count"] == sum(r.lower <= v < r.upper or (r.bin == 7 and v == r.upper) for v in values)
+    sides = spark.createDataFrame([("baseline", "a"), ("current", "a"), ("current", "a")], "side string, k string")
+    one = drift.categorical_drift(sides, "side", ["k"]).first()
+    assert one.z is None and one.js_distance == 0
+    none = drift.categorical_drift(sides.filter("side = 'current'"), "side", ["k"]).first()
+    assert (none.n_baseline, none.chi_square, none.z, none.js_distance) == (0, None, None, None)

@@ -7,6 +7,7 @@ import pytest
 
 from tillroll.plans import check_sql
 from tillroll.plans import ingest
+from tillroll.sources import sinks
 
 from .oracle import assert_matches
 
@@ -41,3 +42,13 @@ def test_rerun_and_resume_give_same_tables(spark, odd):
     bad_lines = held.filter("source_table = 'receipt_items'").select("row_id")
     clean_lines = spark.read.parquet(os.path.join(out, "receipt_items"))
     assert clean_lines.join(bad_lines, clean_lines.item_id == bad_lines.row_id).count() == 0
+
+
+def test_resume_after_a_write_that_stopped_halfway(spark, odd):
+    out = os.path.join(tempfile.mkdtemp(prefix="tillroll-test-"), "ingest")
+    want = sorted(ingest.receipt_ingest(spark, odd, out + "-whole").collect())
+    # Made for the test: what a stopped write leaves is a folder without a success marker.
+    spark.range(5).write.parquet(os.path.join(out, "receipt_summary"))
+    os.remove(os.path.join(out, "receipt_summary", "_SUCCESS"))
+    assert sorted(ingest.receipt_ingest(spark, odd, out).collect()) == want
+    assert sinks.table_at(spark, os.path.join(out, "receipt_summary")) == (os.path.join(out, "receipt_summary-2"), True)

@@ -59,3 +59,35 @@ def test_weekly_totals_match_batch(spark, odd):
     _release(names, src, 5)
     got = st.weekly_spend(spark, src, *args, files_per_batch=1)
     assert sorted(got.select("household_id", "week", "trips", "items", "spend").collect()) == want
+
+
+def _receipt(spark, rows):
+    """Made-up receipts: (receipt_id, household_id, total, day, loaded)."""
+    import datetime as dt
+    import decimal
+    full = [(i, h, "n", None, None, 1, 2, decimal.Decimal(t), dt.date.fromisoformat(d), None, dt.datetime.fromisoformat(a)) for i, h, t, d, a in rows]
+    return spark.createDataFrame(full, st.RECEIPTS)
+
+
+def _totals(df):
+    return sorted((r.household_id, r.week, r.trips, float(r.spend)) for r in df.collect())
+
+
+def test_corrections_move_to_another_week_and_household(spark):
+    root = tempfile.mkdtemp(prefix="tillroll-stream-")
+    args = [os.path.join(root, p) for p in ("in", "t", "w", "cp")]
+    _receipt(spark, [(1, 7, 10, "2023-01-03", "2023-01-04"), (2, 7, 5, "2023-01-03", "2023-01-04"), (3, 8, 1, "2023-01-03", "2023-01-04")]).write.parquet(args[0])
+    assert _totals(st.weekly_spend(spark, *args)) == [(7, "2023_1", 2, 15.0), (8, "2023_1", 1, 1.0)]
+    _receipt(spark, [(1, 7, 10, "2023-02-08", "2023-02-09"), (3, 9, 1, "2023-01-03", "2023-02-09")]).write.mode("append").parquet(args[0])
+    assert _totals(st.weekly_spend(spark, *args)) == [(7, "2023_1", 1, 5.0), (7, "2023_6", 1, 10.0), (9, "2023_1", 1, 1.0)]
+
+
+def test_replay_of_a_batch_that_stopped_between_its_writes(spark):
+    root = tempfile.mkdtemp(prefix="tillroll-stream-")
+    args = [os.path.join(root, p) for p in ("in", "t", "w", "cp")]
+    _receipt(spark, [(1, 7, 10, "2023-01-03", "2023-01-04")]).write.parquet(args[0])
+    st.weekly_spend(spark, *args)
+    moved = _receipt(spark, [(1, 7, 10, "2023-02-08", "2023-02-09")])
+    st.merge_receipts(moved, args[1])  # the receipt log was written, the totals were not
+    moved.write.mode("append").parquet(args[0])
+    assert _totals(st.weekly_spend(spark, *args)) == [(7, "2023_6", 1, 10.0)]

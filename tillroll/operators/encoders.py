@@ -69,7 +69,8 @@ class CapModel(Model, _Cols, _State, DefaultParamsReadable, DefaultParamsWritabl
             if cap is None:
                 out[o] = value
                 continue
-            if isinstance(dtype, T.DecimalType) and round(cap, dtype.scale) != cap:
+            scale = dtype.scale if isinstance(dtype, T.DecimalType) else 0 if isinstance(dtype, T.IntegralType) else None
+            if scale is not None and round(cap, scale) != cap:
                 # A fitted cap finer than the column's scale is applied without rounding.
                 value, limit = value.cast("double"), F.lit(float(cap))
             else:

@@ -72,9 +72,15 @@ def forest_regressor(label: str, trees: int = 100, seed: int = 44, features: str
     return RandomForestRegressor(labelCol=label, featuresCol=features, numTrees=trees, seed=seed)
 
 
+def ridge_regressor(label: str, alpha: float, n_rows: int, features: str = FEATURES):
+    """Ridge with ``alpha`` against the summed squared error of ``n_rows`` rows; Spark
+    averages that error, so its penalty is alpha / n_rows."""
+    return linear_regressor(label, alpha / max(n_rows, 1), 0.0, features=features)
+
+
 def linear_regressor(label: str, alpha: float = 0.0, l1_ratio: float = 0.0, loss: str = "squaredError",
                      features: str = FEATURES):
-    """alpha is the penalty strength, l1_ratio the lasso share (0 ridge, 1 lasso)."""
+    """alpha is the penalty strength against the mean squared error, l1_ratio the lasso share."""
     return LinearRegression(labelCol=label, featuresCol=features, regParam=alpha, elasticNetParam=l1_ratio,
                             loss=loss, maxIter=100, solver="l-bfgs" if loss == "squaredError" else "auto")
 

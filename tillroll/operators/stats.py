@@ -165,8 +165,8 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int = 4) -> DataFrame:
             lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
     x = F.col(col).cast("double")
-    b = F.floor((x - F.lit(lo)) / F.lit(width)).cast("int") + 1
-    b = F.when(b > bins, bins).when(b < 1, 1).otherwise(b)
+    # A value's bin follows from the edges as they are listed, so one on an edge is in the bin that begins there.
+    b = F.lit(1) + sum(((x >= F.lit(lo + i * width)).cast("int") for i in range(1, bins)), F.lit(0))
     counts = df.filter(x.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     edges = spark.createDataFrame(
         [(i, lo + (i - 1) * width, hi if i == bins else lo + i * width) for i in range(1, bins + 1)],

@@ -108,9 +108,10 @@ def class_drift(spark: SparkSession, data_dir: str, t: float = PRODUCTION_THRESH
     n = F.col("baseline_0") + F.col("baseline_1")
     m = F.col("current_0") + F.col("current_1")
     nd, md = n.cast("double"), m.cast("double")
-    b0, c0 = F.col("baseline_0").cast("double") / nd, F.col("current_0").cast("double") / md
-    pooled = (F.col("baseline_0") + F.col("current_0")).cast("double") / (nd + md)
-    z = (b0 - c0) / F.sqrt(pooled * (1 - pooled) * (1 / nd + 1 / md))
+    b0, c0 = F.try_divide(F.col("baseline_0").cast("double"), nd), F.try_divide(F.col("current_0").cast("double"), md)
+    pooled = F.try_divide((F.col("baseline_0") + F.col("current_0")).cast("double"), nd + md)
+    inverse = F.try_divide(F.lit(1.0), nd) + F.try_divide(F.lit(1.0), md)
+    z = F.try_divide(b0 - c0, F.sqrt(pooled * (1 - pooled) * inverse))
     js = M.js_distance_expr([b0, 1 - b0], [c0, 1 - c0])
     small = n <= D.SMALL_BASELINE
     g = g.select("*", F.when(small, "z").otherwise("js").alias("test"),

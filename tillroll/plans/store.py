@@ -1,8 +1,8 @@
 """Fitted state shared between jobs, stored under the session's work folder.
 
-Entries are keyed by the job name, the data folder and its files' sizes and
-times, so a job reuses a fit made on the same inputs and refits after the
-inputs change.
+Entries are keyed by the job name, the data folder and the sizes and times of all
+its files on whatever file system holds them, so a job reuses a fit made on the
+same inputs and refits after the inputs change.
 """
 
 from __future__ import annotations
@@ -22,20 +22,15 @@ LAYOUT = "v1"
 KEY_TABLES = ("receipts", "receipt_items", "payments", "venue_details", "category_rules")
 
 
-def _data_key(data_dir: str, name: str, extra=None) -> str:
-    parts = [LAYOUT, name, os.path.abspath(data_dir), json.dumps(extra, sort_keys=True)]
-    for t in KEY_TABLES:
-        try:
-            st = os.stat(table_path(data_dir, t))
-            parts.append(f"{t}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            parts.append(t)
+def _data_key(spark: SparkSession, data_dir: str, name: str, extra=None) -> str:
+    parts = [LAYOUT, name, data_dir, json.dumps(extra, sort_keys=True)]
+    parts += [f"{t}:{sinks.fingerprint(spark, table_path(data_dir, t))}" for t in KEY_TABLES]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
 def model_dir(spark: SparkSession, data_dir: str, name: str, extra=None) -> str:
     """Folder for the fitted state ``name`` of the data in ``data_dir``."""
-    return os.path.join(session.work_root(spark), "models", f"{name}-{_data_key(data_dir, name, extra)}")
+    return os.path.join(session.work_root(spark), "models", f"{name}-{_data_key(spark, data_dir, name, extra)}")
 
 
 def stage(spark: SparkSession, data_dir: str, name: str, fit, load, extra=None):
@@ -63,6 +58,6 @@ def save_new(model, path: str) -> str:
 
 def table(spark: SparkSession, data_dir: str, name: str, build, extra=None) -> DataFrame:
     """A small derived table: read if written for this data, else built and written."""
-    return sinks.write_table(build(), model_dir(spark, data_dir, name, extra), resume=True) \
-        if not sinks.committed(spark, model_dir(spark, data_dir, name, extra)) \
-        else spark.read.parquet(model_dir(spark, data_dir, name, extra))
+    path = model_dir(spark, data_dir, name, extra)
+    folder, done = sinks.table_at(spark, path)
+    return spark.read.parquet(folder) if done else sinks.write_table(build(), path)

@@ -257,21 +257,8 @@ def scaled_spend_sides(spark: SparkSession, data_dir: str, inputs=None):
     scaler = E.StandardScaler(inputCols=[*inputs, SPEND_TARGET],
                               outputCols=[*[f"z_{c}" for c in inputs], "y"]).fit(train)
     zcols = [f"z_{c}" for c in inputs]
-    # Standardized inputs are clipped to their training range, so linear and
-    # polynomial models never extrapolate beyond what they were fitted on.
-    bounds = scaler.transform(train).agg(*[F.min(c).alias(f"lo_{c}") for c in zcols],
-                                         *[F.max(c).alias(f"hi_{c}") for c in zcols]).first()
-
-    def clip(c):
-        lo, hi = bounds[f"lo_{c}"], bounds[f"hi_{c}"]
-        if lo is None:
-            return F.col(c)
-        return F.when(F.col(c) < lo, F.lit(lo)).when(F.col(c) > hi, F.lit(hi)).otherwise(F.col(c)).alias(c)
-
     def prep(df):
-        z = scaler.transform(df)
-        z = z.select(*[c for c in z.columns if c not in zcols], *[clip(c) for c in zcols])
-        return ML.assemble(z, zcols).select(
+        return ML.assemble(scaler.transform(df), zcols).select(
             "receipt_id", "household_id", "week", F.col(SPEND_TARGET).cast("double").alias("target"), "y", ML.FEATURES)
     return scaler, inputs, prep(train).persist(), prep(test)
 
@@ -286,8 +273,9 @@ def _money(scaler, df: DataFrame, pred: str = "prediction") -> DataFrame:
 
 
 def _regressor_job(spark, data_dir, grid):
+    """``grid`` maps the number of training rows to the settings to search."""
     scaler, _, train, test = scaled_spend_sides(spark, data_dir)
-    _, _, model = _cv_fit(grid, train, metric=_neg_mse)
+    _, _, model = _cv_fit(grid(train.count()), train, metric=_neg_mse)
     return _money(scaler, model.transform(test))
 
 
@@ -300,14 +288,16 @@ LINEAR_GRID = [("none", 0.0, 0.0), ("ridge", 1.0, 0.0), ("lasso", 0.02, 1.0), ("
 
 def linear_regressor(spark: SparkSession, data_dir: str, grid=LINEAR_GRID) -> DataFrame:
     """Least squares, ridge, lasso, elastic net or Huber loss, chosen by 5-fold CV."""
-    ests = [((name, a, r), ML.linear_regressor("y", a, r, "huber" if name == "huber" else "squaredError"))
-            for name, a, r in grid]
-    return _regressor_job(spark, data_dir, ests)
+    def settings(n):
+        return [((name, a, r), ML.ridge_regressor("y", a, n) if name == "ridge" else
+                 ML.linear_regressor("y", a, r, "huber" if name == "huber" else "squaredError")) for name, a, r in grid]
+
+    return _regressor_job(spark, data_dir, settings)
 
 
 def forest_regressor(spark: SparkSession, data_dir: str, grid=(100, 300)) -> DataFrame:
     """Random forest regression (variance splits), trees chosen by 5-fold CV."""
-    return _regressor_job(spark, data_dir, [((t,), ML.forest_regressor("y", t)) for t in grid])
+    return _regressor_job(spark, data_dir, lambda n: [((t,), ML.forest_regressor("y", t)) for t in grid])
 
 
 def fitted_spend_regressor(spark: SparkSession, data_dir: str):
@@ -349,9 +339,8 @@ def polynomial_regressor(spark: SparkSession, data_dir: str, grid=((1, 1e-5), (1
                                                                       (3, 1.0))) -> DataFrame:
     """Ridge on polynomial products of the inputs up to degree three, chosen by 5-fold CV."""
     from pyspark.ml import Pipeline
-    ests = [((d, a), Pipeline(stages=[ML.polynomial(d), ML.linear_regressor("y", a, 0.0, features="poly")]))
-            for d, a in grid]
-    return _regressor_job(spark, data_dir, ests)
+    return _regressor_job(spark, data_dir, lambda n: [
+        ((d, a), Pipeline(stages=[ML.polynomial(d), ML.ridge_regressor("y", a, n, features="poly")])) for d, a in grid])
 
 
 def adaboost_fit(train: DataFrame, rounds: int = 100, rate: float = 0.5, loss: str = "linear", depth: int = 3,
@@ -416,7 +405,7 @@ def voting_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     members = {
         "forest": ML.forest_regressor("y", 100),
         "gradient": ML.boosted_regressor("y", 600, 0.1, 3, subset="sqrt"),
-        "cubic_ridge": Pipeline(stages=[ML.polynomial(3), ML.linear_regressor("y", 1.0, 0.0, features="poly")]),
+        "cubic_ridge": Pipeline(stages=[ML.polynomial(3), ML.ridge_regressor("y", 1.0, train.count(), features="poly")]),
         "boosted": ML.boosted_regressor("y", 500, 0.1, 4),
     }
     out = test
@@ -572,11 +561,11 @@ def classifier_grids(n_rows: int) -> dict:
     }
 
 
-def regressor_grids() -> dict:
+def regressor_grids(n_rows: int) -> dict:
     from pyspark.ml import Pipeline
     return {
         "linear": [((), ML.linear_regressor("y"))],
-        "ridge": [((a,), ML.linear_regressor("y", a, 0.0)) for a in (1e-3, 1.0)],
+        "ridge": [((a,), ML.ridge_regressor("y", a, n_rows)) for a in (1e-3, 1.0)],
         "lasso": [((a,), ML.linear_regressor("y", a, 1.0)) for a in (0.02, 0.03)],
         "elastic_net": [((a, 0.3), ML.linear_regressor("y", a, 0.3)) for a in (1e-3, 1e-1)],
         "forest": [((100,), ML.forest_regressor("y", 100))],
@@ -584,7 +573,7 @@ def regressor_grids() -> dict:
         "adaptive_boosting": [((10, 0.5, "linear"), _AdaBoost(10, 0.5, "linear"))],
         "nearest_neighbours": [((5,), _NeighbourVote("y", k=5))],
         "polynomial_ridge": [((2, 1.0), Pipeline(stages=[ML.polynomial(2),
-                                                         ML.linear_regressor("y", 1.0, 0.0, features="poly")]))],
+                                                         ML.ridge_regressor("y", 1.0, n_rows, features="poly")]))],
         "boosted_trees": [((100, 0.1, 4), ML.boosted_regressor("y", 100, 0.1, 4))],
     }
 
@@ -607,7 +596,7 @@ def grid_search_leaderboard(spark: SparkSession, data_dir: str, folds: int = 5,
                      time.time() - t0))
     train.unpersist()
     _, _, rtrain, rtest = scaled_spend_sides(spark, data_dir)
-    for family, grid in (spend_grids or regressor_grids()).items():
+    for family, grid in (spend_grids or regressor_grids(rtrain.count())).items():
         t0 = time.time()
         params, cv, model = _cv_fit(grid, rtrain, folds, _neg_mse)
         rows.append(("regression", family, json.dumps(params), -cv, -_neg_mse(model.transform(rtest)),

@@ -2,8 +2,10 @@
 
 A table is written whole into a folder that does not exist yet; Spark
 commits the folder only when all tasks finish and marks it with
-``_SUCCESS``.  A resumed run reuses committed tables, and nothing here ever
-deletes or overwrites an existing folder.
+``_SUCCESS``.  A resumed run reuses committed tables.  A write that stopped
+halfway leaves an unmarked folder; the next attempt goes to ``<path>-2``, then
+``<path>-3``, and ``table_at`` finds the one that was committed.  Nothing here
+ever deletes or overwrites an existing folder.
 """
 
 from __future__ import annotations
@@ -29,16 +31,45 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def table_at(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """Where the table ``path`` is committed and True, or where its next attempt goes and False."""
+    attempt = 1
+    while True:
+        folder = path if attempt == 1 else f"{path}-{attempt}"
+        if committed(spark, folder):
+            return folder, True
+        if not path_exists(spark, folder):
+            return folder, False
+        attempt += 1
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of all files under ``path`` on its own file system;
+    empty if there is no such path."""
+    if not path_exists(spark, path):
+        return ""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    files, found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}")
+    return ",".join(sorted(found))
+
+
 def write_table(df: DataFrame, path: str, resume: bool = True, partition_by=None) -> DataFrame:
-    """Writes ``df`` to a new folder ``path`` as Parquet and returns the table.
+    """Writes ``df`` as Parquet to the new folder ``path`` and returns the table.
 
-    With ``resume`` a committed table already at ``path`` is reused.  An
-    existing folder is never replaced: the caller picks a new one.
+    With ``resume`` a committed table is reused, and a write that stopped
+    halfway is made anew beside it (see ``table_at``).  Without it an existing
+    folder is an error.
     """
     spark = df.sparkSession
-    if resume and committed(spark, path):
-        return spark.read.parquet(path)
-    if path_exists(spark, path):
+    if resume:
+        path, done = table_at(spark, path)
+        if done:
+            return spark.read.parquet(path)
+    elif path_exists(spark, path):
         raise FileExistsError(f"{path} exists; write to a new folder or resume")
     w = df.write.mode("errorifexists")
     if partition_by:

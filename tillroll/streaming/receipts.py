@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from ..functions import calendar as cal
 from ..sources import clean
 from ..sources.schemas import RECEIPTS
-from ..sources.sinks import path_exists
 
 RANGE_SPAN = 1_000_000
 TABLE_COLUMNS = ["receipt_id", "household_id", "receipt_nbr", "venue_id", "total_nbr_of_items", "total_price",
@@ -56,31 +55,14 @@ def _latest(df: DataFrame) -> DataFrame:
     return out.select(*TABLE_COLUMNS)
 
 
-def _log(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
+def read_receipt_table(spark: SparkSession, table: str) -> DataFrame:
+    """The receipt table: latest version per receipt_id over the log."""
+    return _latest(spark.read.schema(TABLE_SCHEMA).parquet(table))
 
 
-def read_receipt_table(spark: SparkSession, table: str, ranges: list | None = None) -> DataFrame:
-    """The receipt table: latest version per receipt_id over the log (optionally some id ranges)."""
-    log = spark.read.schema(TABLE_SCHEMA).parquet(table)
-    if ranges is not None:
-        log = log.filter(F.col("id_range").isin(ranges))
-    return _latest(log)
-
-
-def merge_receipts(batch: DataFrame, table: str) -> DataFrame | None:
-    """Appends one batch to the receipt log; returns the versions it may replace."""
-    spark = batch.sparkSession
-    new = _latest(batch).withColumn("id_range", _id_range()).cache()
-    replaced = None
-    if path_exists(spark, table):
-        ranges = [r[0] for r in new.select("id_range").distinct().collect()]
-        replaced = read_receipt_table(spark, table, ranges).join(new.select("receipt_id"), "receipt_id", "left_semi")
-        replaced = replaced.cache()
-        replaced.count()
-    new.write.mode("append").partitionBy("id_range").parquet(table)
-    new.unpersist()
-    return replaced
+def merge_receipts(batch: DataFrame, table: str) -> None:
+    """Appends the latest version of each of a batch's receipts to the receipt log."""
+    _latest(batch).withColumn("id_range", _id_range()).write.mode("append").partitionBy("id_range").parquet(table)
 
 
 def upsert_receipts(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -90,9 +72,7 @@ def upsert_receipts(spark: SparkSession, source: str, table: str, checkpoint: st
     stream = read_receipt_stream(spark, source, files_per_batch)
 
     def apply(batch, batch_id):
-        replaced = merge_receipts(batch, table)
-        if replaced is not None:
-            replaced.unpersist()
+        merge_receipts(batch, table)
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
@@ -121,14 +101,17 @@ def weekly_spend(spark: SparkSession, source: str, table: str, weekly: str, chec
 
     def apply(batch, batch_id):
         batch = batch.cache()
-        replaced = merge_receipts(batch, table)
-        keys = _with_week(batch).select("household_id", "week", "week_start")
-        if replaced is not None:
-            keys = keys.unionByName(_with_week(replaced).select("household_id", "week", "week_start"))
-        keys = keys.distinct().cache()
+        merge_receipts(batch, table)
+        log = spark.read.schema(TABLE_SCHEMA).parquet(table)
+        # Every logged version of the batch's receipts names a week to total anew, so a
+        # correction leaves its old week, and a replay after a stop finds it again.
+        ids = batch.select("receipt_id", _id_range().alias("id_range")).distinct()
+        keys = _with_week(log.join(ids, ["id_range", "receipt_id"], "left_semi")).select("household_id", "week", "week_start").distinct().cache()
         bounds = keys.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi")).first()
-        recent = read_receipt_table(spark, table).filter(
-            F.col("receipt_date").between(F.lit(bounds["lo"]), F.date_add(F.lit(bounds["hi"]), 6)))
+        # Only receipts with a version in one of these weeks are resolved.
+        near = _with_week(log.filter(F.col("receipt_date").between(F.lit(bounds["lo"]), F.date_add(F.lit(bounds["hi"]), 6))))
+        here = near.join(keys.select("household_id", "week"), ["household_id", "week"], "left_semi").select("id_range", "receipt_id").distinct()
+        recent = _latest(log.join(here, ["id_range", "receipt_id"], "left_semi"))
         trips = _with_week(recent.filter(F.col("total_price") > 0)).join(
             keys.select("household_id", "week"), ["household_id", "week"], "left_semi")
         fresh = trips.groupBy("household_id", "week").agg(
@@ -140,9 +123,8 @@ def weekly_spend(spark: SparkSession, source: str, table: str, weekly: str, chec
             F.coalesce("spend", F.lit(0).cast("decimal(28,2)")).alias("spend"),
             F.lit(batch_id).cast("bigint").alias("batch_id"), "week_start")
         rows.write.mode("append").partitionBy("week_start").parquet(weekly)
-        for df in (batch, keys, replaced):
-            if df is not None:
-                df.unpersist()
+        batch.unpersist()
+        keys.unpersist()
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
