@@ -7,9 +7,11 @@ characters that no piece holds.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -74,11 +76,11 @@ class PieceCodec:
         self.whole = tokenizer(proto)
         self.normal, self.whole_pieces = self.whole.normalizer, Tokenizer(self.whole.model)
         # If no piece has a blank after another character, tokens never cross the blanks before a word.
-        self.by_word = not any(BLANK in p.piece.lstrip(BLANK) for p in proto.pieces)
+        self.by_word = proto.normalizer_spec.add_dummy_prefix and not any(BLANK in p.piece.lstrip(BLANK) for p in proto.pieces)
         plain = not proto.normalizer_spec.precompiled_charsmap and not proto.normalizer_spec.remove_extra_whitespaces
-        self.simple = plain and proto.normalizer_spec.add_dummy_prefix
+        self.simple = plain and self.by_word
         self.prefix = proto.normalizer_spec.add_dummy_prefix
-        self.words = WordTokens(lambda words: [e.ids for e in self.whole_pieces.encode_batch_fast(words, add_special_tokens=False)])
+        self.words = WordTokens(lambda words: [e.ids for e in self.whole_pieces.encode_batch_fast([BLANK + w for w in words], add_special_tokens=False)])
         hidden = (_CONTROL,)
         self.bytes = [b"" if p.type in hidden else bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE else p.piece.replace(BLANK, " ").encode() for p in proto.pieces]
 
@@ -87,9 +89,14 @@ class PieceCodec:
         if not self.by_word:
             ids = [e.ids for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
             return np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids], np.int64)
-        marked = [(BLANK + t.replace(" ", BLANK) if t else "") if self.simple else self.normal.normalize_str(t) for t in texts]
-        # Without a marker in front, the first word has none either.
-        return self.words([_CHUNKS.findall(m) if m.startswith(BLANK) else [m.split(BLANK, 1)[0], *_CHUNKS.findall(m, len(m.split(BLANK, 1)[0]))] for m in marked])
+        return self.words([self._split(t) for t in texts])
+
+    def _split(self, text: str) -> list[str]:
+        """Words with the blanks before them, each without its first one."""
+        if self.simple and text and "  " not in text and BLANK not in text and text[0] != " " != text[-1]:
+            return text.split(" ")
+        marked = (BLANK + text.replace(" ", BLANK) if text else "") if self.simple else self.normal.normalize_str(text)
+        return [c[1:] for c in _CHUNKS.findall(marked)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; bytes that form no character become U+FFFD."""
@@ -97,23 +104,33 @@ class PieceCodec:
         return text[1:] if self.prefix and text[:1] == " " else text
 
 
-def encode_and_verify(docs: DataFrame, model: bytes) -> DataFrame:
+@lru_cache(maxsize=1)
+def _codec(model: bytes) -> PieceCodec:
+    """One codec per worker, so that later tasks find the words of earlier ones."""
+    return PieceCodec(model)
+
+
+def encode_and_verify(docs: DataFrame, model: bytes, threads: int | None = None) -> DataFrame:
     """Encodes every whole text, and compares the ids with those of the model's own library.
 
     Returns ``doc_id``, ``n_tokens``, ``ids_crc32`` (of the ids as little-endian
     unsigned 32-bit integers), ``same_ids`` (equal to the library's) and
     ``round_trip`` (decoding gives the text back).  Null texts count as empty
-    and have no tokens.
+    and have no tokens.  Batches are encoded by ``threads`` threads, by default as
+    many as a task has cores.
     """
+    threads = threads or int(docs.sparkSession.conf.get("spark.task.cpus", "1"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, library = PieceCodec(model), SentencePieceProcessor(model_proto=model)
+        os.environ.update(TOKENIZERS_PARALLELISM=str(threads > 1).lower(), RAYON_NUM_THREADS=str(threads))
+        codec, library = _codec(model), SentencePieceProcessor(model_proto=model)
         for batch in batches:
             for i in range(0, batch.num_rows, _TEXTS_TOGETHER):
                 few = batch.slice(i, _TEXTS_TOGETHER)
                 texts = few.column(1).to_pylist()
                 ids, counts = codec.encode(texts)
                 each = np.split(ids, np.cumsum(counts)[:-1])
-                same = [len(a) == len(b) and np.array_equal(a, b) for a, b in zip(each, library.encode(texts, num_threads=1))]
+                same = [len(a) == len(b) and np.array_equal(a, b) for a, b in zip(each, library.encode(texts, num_threads=threads))]
                 back = [codec.decode(a) == t for a, t in zip(each, texts)]
                 crcs = [zlib.crc32(a.astype("<u4").tobytes()) for a in each]
                 yield pa.RecordBatch.from_arrays([few.column(0), pa.array(counts), pa.array(crcs, pa.int64()), pa.array(same, pa.bool_()), pa.array(back, pa.bool_())],

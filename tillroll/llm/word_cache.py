@@ -8,7 +8,7 @@ from itertools import chain
 import numpy as np
 
 #: Distinct words that are remembered; then the memory starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 class WordTokens:
