@@ -8,6 +8,7 @@ tasks are done, so a lost executor or a repeated task leaves no partial file.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .token_coder import BLOCK_TOKENS, decode_block, encode_block
 from .word_cache import WordTokens
@@ -33,8 +35,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     that repeat a doc_id follow each other.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
+        # A task has one core, and threads of its own would each hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         own = Tokenizer.from_str(tokenizer)
         size = own.get_vocab_size()
         encode = WordTokens(lambda words: [e.ids for e in own.encode_batch_fast(words, add_special_tokens=False)])
