@@ -1,8 +1,8 @@
 """Category counts and spend per trip, and their weekly totals.
 
 Item lines are tagged by name with compiled rule expressions and aggregated
-to one row per receipt *before* they meet the trips (aggregate before join):
-only per-receipt counts and sums are shuffled, never item rows.  Venue rules
+to one row per receipt *before* they meet the trips (aggregate before join).
+They are shuffled once, as flags and prices.  Venue rules
 apply to a whole receipt, so they are resolved at receipt grain: when the
 receipt's venue matches, every line of the receipt counts.
 """
@@ -20,16 +20,23 @@ def _zero(precision: int = 28):
 
 
 def receipt_line_totals(lines: DataFrame, rules: list[R.Rule], key: str = "receipt_id",
-                        name_col: str = "item_name", price_col: str = "item_price") -> DataFrame:
+                        name_col: str = "item_name", price_col: str = "item_price",
+                        line_id: str | None = None) -> DataFrame:
     """Per receipt (or other ``key``): line count, line total, and per category
     the count and spend of lines whose *name* matches.
 
     The name is lower-cased once and each rule evaluated once per line in a
-    projection; the aggregate then only counts and sums flags.
+    projection; the aggregate then only counts and sums flags.  With
+    ``line_id``, rows of one ``key`` that are equal in it count once: lines are
+    dealt by ``key``, without their names, and that one exchange also serves
+    the sums and a later join on ``key``.
     """
-    lowered = lines.select(key, F.col(price_col).alias("_price"), R.lowered(F.col(name_col)).alias("_name"))
-    flagged = lowered.select(key, "_price", *[R.name_match(r, F.col("_name")).alias(f"_f{i}")
-                                               for i, r in enumerate(rules)])
+    ids = [] if line_id is None else [line_id]
+    lowered = lines.select(key, *ids, F.col(price_col).alias("_price"), R.lowered(F.col(name_col)).alias("_name"))
+    flagged = lowered.select(key, *ids, "_price", *[R.name_match(r, F.col("_name")).alias(f"_f{i}")
+                                                     for i, r in enumerate(rules)])
+    if ids:
+        flagged = flagged.filter(F.col(key).isNotNull()).repartition(key).dropDuplicates([key, *ids])
     price = F.col("_price")
     aggs = [F.count(F.lit(1)).alias("n_lines"),
             F.coalesce(F.sum(price), _zero()).alias("lines_total")]

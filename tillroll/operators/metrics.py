@@ -11,6 +11,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import session
+from ..sources import sinks
 from .ordered import prefix_scan
 
 
@@ -74,6 +76,64 @@ def roc_auc(df: DataFrame, group: list[str], label: str, score: str) -> DataFram
                                      F.col("_u") / (F.col("_p").cast("double") * F.col("_n").cast("double"))).alias("auc"))
 
 
+def precision_recall_table(df: DataFrame, group: list[str], label: str, score: str, percents: list[int]) -> DataFrame:
+    """Precision and recall when the top ``percents`` of each group's rows by score are
+    selected.  The threshold is the score of the last of them; all rows with that score count."""
+    scan = _descending_scan(df, group, label, score)
+    tp, fp = F.col("cum_pos"), F.col("cum_neg")
+    upto, n = tp + fp, F.col("tot_pos") + F.col("tot_neg")
+    # A score answers those percentages whose last row (n * pct / 100, rounded up) has it.
+    last = lambda pct: F.floor((n * pct + 99) / 100)
+    pcts = F.filter(F.array(*[F.lit(p) for p in percents]),
+                    lambda p: (last(p) > upto - F.col("pos") - F.col("neg")) & (last(p) <= upto))
+    return scan.select(*group, F.explode(pcts).alias("top_pct"), F.col("score").alias("threshold"), upto.alias("selected"),
+                       tp.alias("tp"), fp.alias("fp"), (tp / upto).alias("precision"),
+                       F.try_divide(tp.cast("double"), F.col("tot_pos").cast("double")).alias("recall"))
+
+
+def score_distribution(df: DataFrame, group: list[str], label: str, score: str, bins: int = 10) -> DataFrame:
+    """Rows per group, label (0 and 1) and equal bin of scores in 0..1, empty bins
+    included, and their share of the label's rows.  An edge belongs to the upper bin."""
+    b = F.lit(1) + sum(((F.col(score) >= F.lit(i / bins)).cast("int") for i in range(1, bins)), F.lit(0))
+    x = df.select(*group, F.col(label).alias("_y"), b.alias("_b"))
+    counts = x.groupBy(*group).agg(*[F.count_if((F.col("_y") == y) & (F.col("_b") == i)).alias(f"_{y}_{i}")
+                                     for y in (0, 1) for i in range(1, bins + 1)])
+    total = {y: sum((F.col(f"_{y}_{i}") for i in range(1, bins + 1)), F.lit(0)).cast("double") for y in (0, 1)}
+    return counts.select(*group, F.inline(F.array(*[
+        F.struct(F.lit(y).alias("label"), F.lit(i).alias("bin"), F.col(f"_{y}_{i}").alias("count"),
+                 F.try_divide(F.col(f"_{y}_{i}").cast("double"), total[y]).alias("share"))
+        for y in (0, 1) for i in range(1, bins + 1)])))
+
+
+def confusion_by_value_range(df: DataFrame, group: str, label: str, pred: str, numeric: list[str], text: list[str],
+                             ranges: int = 6) -> DataFrame:
+    """Confusion counts per group for each range of every numeric column and each value of every text column.
+
+    A column is cut at the values of rank m * i / ``ranges`` (rounded up) of its m non-null values in
+    all groups, so ranges hold about as many rows each; equal values stay together.  Null is a range of its own.
+    """
+    none = lambda kind: F.lit(None).cast(kind)
+    cells = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"), none("string").alias("name"))
+             for c in numeric]
+    cells += [F.struct(F.lit(c).alias("feature"), none("double").alias("value"), F.col(c).alias("name")) for c in text]
+    long = df.select(group, label, pred, F.inline(F.array(*cells)))
+    counts = confusion_counts(long, [group, "feature", "value", "name"], label, pred)
+    counts = sinks.write_table(counts, sinks.join_path(session.new_work_dir(df.sparkSession, "value-counts"), "counts"))
+    found = ["tn", "fp", "fn", "tp"]
+    per_value = counts.filter("value is not null").groupBy("feature", "value").agg(
+        F.sum(sum((F.col(c) for c in found), F.lit(0))).alias("n"))
+    scan = prefix_scan(per_value, ["feature"], "value", ["n"])
+    rank = lambda i: F.floor((F.col("tot_n") * i + ranges - 1) / ranges)
+    hits = F.filter(F.array(*[F.lit(i) for i in range(1, ranges)]),
+                    lambda i: (rank(i) > F.col("cum_n") - F.col("n")) & (rank(i) <= F.col("cum_n")))
+    cuts = scan.select("feature", "value", F.explode(hits)).groupBy("feature").agg(F.collect_list("value").alias("cuts"))
+    below = F.size(F.filter("cuts", lambda c: c < F.col("value"))).cast("string")
+    placed = counts.join(cuts, "feature", "left").withColumn(
+        "bin", F.coalesce("name", F.when(F.col("value").isNotNull(), below)))
+    return placed.groupBy(group, "feature", "bin").agg(F.min("value").alias("lower"), F.max("value").alias("upper"),
+                                                       *[F.sum(c).alias(c) for c in found])
+
+
 def threshold_sweep(df: DataFrame, group: list[str], label: str, score: str, thresholds) -> DataFrame:
     """Sensitivity and specificity at each threshold (prediction = score > t)."""
     ts = F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold")

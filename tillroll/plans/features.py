@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions import rules as R
 from ..operators import categories as cat
 from ..operators import trips as tr
-from ..sources import clean
 from ..sources.tables import Tables
 
 
@@ -29,8 +28,8 @@ def receipt_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _category_frame(t: Tables, rules: list[R.Rule]) -> DataFrame:
     base = tr.trip_base(t.receipts, t.payments, t.venue_details)
-    lines = clean.distinct_lines(t.receipt_items)
-    with_counts = cat.add_category_counts(base, cat.receipt_line_totals(lines, rules), rules)
+    totals = cat.receipt_line_totals(t.receipt_items, rules, line_id="item_id")
+    with_counts = cat.add_category_counts(base, totals, rules)
     out = tr.trip_features(with_counts)
     return cat.add_category_week_totals(out, rules)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
+from ..functions import calendar as cal
 from ..operators import drift as D
 from ..operators import metrics as M
 from ..operators import stats
@@ -19,6 +20,7 @@ from ..operators.ordered import exact_quantiles
 from ..sources import clean
 from ..sources import sinks
 from ..sources.tables import Tables
+from .baskets import BASKET_FEATURE_COLUMNS, basket_features_frame
 
 PRODUCTION_THRESHOLD = 0.14
 # Thresholds for choosing an operating point: 0.05 to 0.95 in steps of 0.05,
@@ -73,6 +75,50 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
                              SWEEP_THRESHOLDS)
 
 
+def precision_recall_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall per cohort when only the most confident 5, 10, ..., 100 % of scores are taken."""
+    return M.precision_recall_table(_labelled(spark, data_dir), ["cohort"], "trips_lt_5", "probability",
+                                    list(range(5, 101, 5)))
+
+
+def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged probabilities in ten bins per cohort and observed outcome: how well the two are told apart."""
+    return M.score_distribution(_labelled(spark, data_dir), ["cohort"], "trips_lt_5", "probability")
+
+
+def confusion_by_feature_bin(spark: SparkSession, data_dir: str, t: float = PRODUCTION_THRESHOLD) -> DataFrame:
+    """Where the logged classifier errs: confusion counts per cohort for each range of each basket feature."""
+    s = _labelled(spark, data_dir).select("basket_id", "cohort", "trips_lt_5",
+                                          M.apply_threshold(F.col("probability"), t).alias("prediction"))
+    x = s.join(basket_features_frame(Tables(spark, data_dir)), "basket_id", "left")
+    return M.confusion_by_value_range(x, "cohort", "trips_lt_5", "prediction",
+                                      [c for c in BASKET_FEATURE_COLUMNS if c != "venue"], ["venue"])
+
+
+def backfill_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged scores with their pending outcomes filled in where the basket's ISO week is over.
+
+    The outcome is whether the household made fewer than 5 trips that week; a logged one is never changed.
+    """
+    t = Tables(spark, data_dir)
+    trips = clean.trips(t.receipts, ("household_id", "total_price", "receipt_date"))
+    weeks = trips.groupBy("household_id", cal.iso_week_start(F.col("receipt_date")).alias("monday")) \
+                 .agg(F.count(F.lit(1)).alias("trips"), F.max("receipt_date").alias("last_day"))
+    weeks = sinks.write_table(weeks, os.path.join(session.new_work_dir(spark, "trip-weeks"), "weeks"))
+    known_until = weeks.agg(F.max("last_day")).first()[0]
+    planned = clean.latest_baskets(t.baskets, ["household_id", "receipt_date"]).select(
+        "basket_id", "household_id", cal.iso_week_start(F.col("receipt_date")).alias("monday"), F.lit(True).alias("found"))
+    x = clean.distinct_scores(t.model_scores).join(planned, "basket_id", "left") \
+             .join(weeks.drop("last_day"), ["household_id", "monday"], "left")
+    n = F.when(F.col("found"), F.coalesce("trips", F.lit(0)))
+    over = F.date_add("monday", 6) <= F.lit(known_until).cast("date")
+    logged = F.col("trips_lt_5")
+    filled = F.when(over, (n < 5).cast("int"))
+    status = F.when(logged.isNotNull(), "logged").when(filled.isNotNull(), "filled").otherwise("pending")
+    return x.select("score_id", "basket_id", "cohort", "probability", n.alias("trips_in_wk"), logged.alias("logged"),
+                    F.coalesce(logged, filled).alias("trips_lt_5"), status.alias("status"))
+
+
 def _spend_rows(spark, data_dir) -> DataFrame:
     s = _scores(spark, data_dir)
     return s.filter(F.col("spend_actual").isNotNull() & F.col("spend_predicted").isNotNull())

@@ -144,6 +144,30 @@ def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                   F.sum("total_price").alias("spend")))
 
 
+def overspend_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of weeks in which a household spent more than its weekly mean, and by how much.
+
+    The mean is over all ISO weeks from the household's first trip to its last, empty ones included.
+    """
+    trips = clean.trips(Tables(spark, data_dir).receipts, ("household_id", "total_price", "receipt_date"))
+    weeks = trips.groupBy("household_id", cal.iso_week_start(F.col("receipt_date")).alias("monday")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_price").alias("spend")).filter("monday is not null")
+    # One row a week and household: bounded by the calendar.
+    household = Window.partitionBy("household_id")
+    span = F.datediff(F.max("monday").over(household), F.min("monday").over(household)) / 7 + 1
+    weeks = weeks.select("*", span.cast("int").alias("span"), F.sum("spend").over(household).alias("total"))
+    heavy = weeks.filter(F.col("spend") * F.col("span") > F.col("total"))
+    # Mondays of consecutive weeks, less a week for each one before, give the same day.
+    run = F.date_sub("monday", 7 * F.row_number().over(household.orderBy("monday")))
+    phases = heavy.withColumn("run", run).groupBy("household_id", "run").agg(
+        F.min("monday").alias("first_day"), F.date_add(F.max("monday"), 6).alias("last_day"),
+        F.count(F.lit(1)).cast("int").alias("weeks"), F.sum("trips").alias("trips"),
+        F.sum("spend").cast("decimal(28,2)").alias("spend"),
+        F.first(F.col("total").cast("double") / F.col("span")).alias("usual"))
+    return phases.select("household_id", "first_day", "last_day", "weeks", "trips", "spend",
+                         (F.col("spend").cast("double") - F.col("weeks") * F.col("usual")).alias("excess"))
+
+
 def largest_trips(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each household's three most expensive trips."""
     t = clean.trips(Tables(spark, data_dir).receipts, ("household_id", "total_price", "receipt_date"))
