@@ -13,23 +13,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns ``node`` and ``component``, the smallest node reachable.  Each
     round points every larger neighbour, then every smaller one, to the
-    smallest node seen (large-star and small-star), which ends after about
-    log(n) rounds with one star per component.  Only two numbers per round
-    reach the driver.
+    smallest node seen (large-star and small-star), until every node has one
+    component and no component belongs to another, after about log(n) rounds.
+    Only that answer reaches the driver.
     """
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")) \
-                 .filter("u > v").distinct()
-    edges = saved(edges, "links")
-    before = None
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u > v")
     least = F.min("v").over(Window.partitionBy("u"))
     while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = edges.selectExpr("inline(array(struct(u, v), struct(v AS u, u AS v)))")
         large = both.withColumn("m", F.least(least, F.col("u"))).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         small = large.withColumn("m", least).select("u", F.explode(F.array("u", "v")).alias("v"), "m").filter("v > m")
         edges = saved(small.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "links")
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-    found = edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
-    return found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
+        found = edges.selectExpr("inline(array(struct(u AS node, v), struct(v AS node, v)))") \
+                     .groupBy("node").agg(F.min("v").alias("component"), F.max("v").alias("other"))
+        found = saved(found, "components")
+        if found.filter("component < other").isEmpty():
+            return found.select("node", "component")

@@ -12,6 +12,7 @@ confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -135,20 +136,27 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFr
     return rows.mapInArrow(run, "doc long, hashes binary")
 
 
-def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs whose documents aren't in one component yet."""
-    side = lambda c: components.select(F.col("node").alias(c), F.col("component").alias(f"c{c}"))
+def _nearest_pivots(pairs: DataFrame, threshold: float) -> DataFrame:
+    """For each document, of those like it, the one that comes first in the order of
+    the pivots: a group that met in many nodes mostly agrees on it."""
+    turn = lambda c: F.struct(F.xxhash64(c, F.lit(0)).alias("turn"), F.col(c).alias("doc"))
+    ranked = pairs.filter(F.col("alike") >= threshold).select(F.least(turn("a"), turn("b")).alias("first"), F.greatest(turn("a"), turn("b"))["doc"].alias("b"))
+    return ranked.groupBy("b").agg(F.min("first").alias("first")).select(F.col("first.doc").alias("a"), "b")
+
+
+def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs that ``groups`` (node, component) doesn't already link."""
+    side = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"c{c}"))
     own = lambda c: F.coalesce(F.col(f"c{c}"), F.col(c))
-    return pairs.join(side("a"), "a", "left").join(side("b"), "b", "left").filter(own("a") != own("b")).select("a", "b")
+    apart = (own("a") != own("b")) & (own("a") != F.col("b")) & (own("b") != F.col("a"))
+    return pairs.join(side("a"), "a", "left").join(side("b"), "b", "left").filter(apart).select("a", "b")
 
 
 def _divided(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of nodes that hold several components, with their component and the
-    node's largest one (``main``)."""
-    member = nodes.join(components.withColumnRenamed("node", "doc"), "doc", "left").select("node", "doc", F.coalesce("component", "doc").alias("component"))
-    parts = member.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = parts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("m"), F.count(F.lit(1)).alias("parts"))
-    return member.join(main.filter("parts > 1").select("node", F.col("m.component").alias("main")), "node")
+    """Members of nodes that hold several components, with their component."""
+    member = nodes.select("node", "doc").join(components.withColumnRenamed("node", "doc"), "doc", "left").select("node", "doc", F.coalesce("component", "doc").alias("component"))
+    several = member.groupBy("node").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    return member.join(several.select("node"), "node")
 
 
 def _common(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
@@ -175,19 +183,19 @@ def _links_between_components(dense: DataFrame, sets: DataFrame, percent: int) -
 
     Nodes that share documents form a family.  In each family, the documents
     outside the largest component meet all others, block by block, so a task
-    holds two blocks however large the family is.  Of a document's links to one
-    component, one per block is returned.
+    holds two blocks however large the family is.  Returns linked components
+    (a, b), once per block.
     """
     def compare(group: pa.Table) -> pa.Table:
         left = group.column("left").to_numpy()
-        doc, component = (group.column(c).to_numpy() for c in ("doc", "component"))
+        component = group.column("component").to_numpy()
         hashes = [np.frombuffer(h, np.uint64) for h in group.column("hashes").to_pylist()]
         x, y = np.flatnonzero(left), np.flatnonzero(~left)
         common, size = _common([hashes[i] for i in x], [hashes[i] for i in y]), np.array([len(h) for h in hashes])
         union = size[x][:, None] + size[y] - common
         i, j = np.nonzero((100 * common >= percent * union) & (component[x][:, None] != component[y]))
-        _, one = np.unique(np.stack([i, component[y][j]]), axis=1, return_index=True)
-        return pa.table({"a": doc[x][i[one]], "b": doc[y][j[one]]})
+        linked = np.unique(np.stack([component[x][i], component[y][j]]), axis=1)
+        return pa.table({"a": linked[0], "b": linked[1]})
 
     firsts = dense.groupBy("node").agg(F.min("doc").alias("first"))
     family = connected_components(dense.join(firsts, "node").select(F.col("doc").alias("a"), F.col("first").alias("b"))) \
@@ -200,7 +208,7 @@ def _links_between_components(dense: DataFrame, sets: DataFrame, percent: int) -
     placed = member.join(main, "family").join(sets, "doc")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     own = lambda count: F.pmod(F.xxhash64("doc"), F.col(count)).cast("int")
-    rest = ("doc", "component", "hashes")
+    rest = ("component", "hashes")
     x = placed.filter("component != main").select("family", own("rows").alias("row"), every("columns").alias("column"), F.lit(True).alias("left"), *rest)
     y = placed.select("family", every("rows").alias("row"), own("columns").alias("column"), F.lit(False).alias("left"), *rest)
     return x.unionByName(y).groupBy("family", "row", "column").applyInArrow(compare, "a long, b long")
@@ -229,31 +237,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     vertices = sketches.select("doc", "sketch")
     roots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda t: F.xxhash64(t)))
     level = vertices.select(roots.alias("node"), "doc", "sketch")
-    links = found = sets = None
+    found, later = None, []
     for step in range(depth):
         shared = saved(_shared_nodes(saved(_branches(level, threshold), "nodes"), step), "shared-nodes")
         dense = shared.filter(F.col("size") > leaf).select("node", "doc")
         pairs = _meetings(shared, leaf)
         pairs = saved(_resembling(pairs if found is None else _across(pairs, found), vertices, threshold), "pairs")
-        if sets is None:
+        if found is None:
             # Documents that meet at a later level are members of a large node now.
             wanted = pairs.select("a").union(pairs.select("b")).union(dense.select("doc")).toDF("doc").distinct()
             sets = saved(_full_sets(docs, wanted, shingle_words), "shingles")
-        if found is None:
-            # First the most similar earlier partner of each document; then only pairs that it left apart.
-            best = pairs.groupBy("b").agg(F.max(F.struct("alike", "a")).alias("m")).select(F.col("m.a").alias("a"), "b")
-            links = saved(_confirmed(best, sets, percent), "links")
-            pairs = _across(pairs, saved(connected_components(links), "components"))
-        links = links.unionByName(saved(_confirmed(pairs, sets, percent), "links"))
-        found = saved(connected_components(links), "components")
+            # First one link for each document; then only pairs that these leave apart.
+            first = saved(_confirmed(_nearest_pivots(pairs, threshold), sets, percent), "links")
+            rest = _across(pairs, first.select(F.col("b").alias("node"), F.col("a").alias("component")))
+            found = connected_components(first.unionByName(saved(_confirmed(rest, sets, percent), "links")))
+        else:
+            later.append(saved(_confirmed(pairs, sets, percent), "links"))
         # A node whose documents are all in one component is done.
         dense = saved(_divided(dense, found), "divided-nodes")
         if dense.isEmpty():
             break
         level = dense.join(vertices, "doc").select("node", "doc", "sketch")
-    else:
-        more = saved(_links_between_components(dense, sets, percent), "links")
-        found = saved(connected_components(links.unionByName(more)), "components")
+
+    def joined(links: list[DataFrame]) -> DataFrame:
+        return connected_components(reduce(DataFrame.unionByName, links, found.toDF("a", "b")))
+
+    if later:
+        found = joined(later)
+        dense = saved(_divided(dense, found), "divided-nodes")
+    if not dense.isEmpty():
+        found = joined([saved(_links_between_components(dense, sets, percent), "links")])
 
     classes = sketches.select("set_key", "doc").join(found.withColumnRenamed("node", "doc"), "doc", "left") \
                       .select("set_key", F.coalesce("component", "doc").alias("component"))
