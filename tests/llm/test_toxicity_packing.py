@@ -37,6 +37,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert clean.columns == docs.columns and clean.count() == sum(s < 0.5 for s in scores.values())
 
 
+def test_toxicity_of_pairs_on_held_out_texts(spark):
+    """Made-up texts that are toxic only if two made-up words meet; half of the texts with either word are clean."""
+    rng, rows, labels = random.Random(4), [], []
+    for i in range(900):
+        words, held = prose(i, rng.randrange(5, 100)).split(), [w for w in ("glimmerfolk", "thistlewits") if rng.random() < 0.5]
+        for w in held:
+            words.insert(rng.randrange(len(words)), w)
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(len(held) == 2)))
+    docs = table(spark, rows)
+    model = toxicity.fit(docs, spark.createDataFrame(labels[:600], "doc_id long, toxic int"))
+    scores = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
+    assert np.mean([(scores[i] >= 0.5) == t for i, t in labels[600:]]) > 0.97
+
+
 def test_toxicity_of_odd_tables(spark):
     rows = [(1, None), (None, "x"), (2, ""), (2, "y")]
     for labels in ([], [(1, 1), (None, 0), (2, None)], [(1, 1), (2, 0)]):

@@ -2,7 +2,8 @@
 
 A linear model adds up single words.  A factorization machine also gives each
 term a short vector, and the product of two vectors is the weight of both terms
-occurring in one text, as an insult next to the mention of a group.
+occurring in one text, as an insult next to the mention of a group.  So the terms that it looks at
+are those that mark toxic texts alone, and those that do so beside another term.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from .text import buffers, row_groups, saved, utf8, words
 
 #: Labelled documents that a model is fitted on at most, chosen by a hash of their doc_id.
 MAX_LABELLED = 20_000
-#: Least difference between a term's share of toxic documents and the overall share.
-MIN_DIFFERENCE = 0.3
 #: Hash values of terms.
 TERM_BUCKETS = 1 << 22
 
@@ -61,14 +60,71 @@ def _labelled_terms(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.select("doc_id", "label", "text").mapInArrow(run, "doc_id long, label double, terms array<long>")
 
 
+def _xlogx(n: Column) -> Column:
+    return F.coalesce(n * F.log(n), F.lit(0.0))
+
+
+def _paired(texts: DataFrame, terms: np.ndarray, min_documents: int, min_gain: float) -> np.ndarray:
+    """Those of the sorted ``terms`` that tell toxic texts from others beside another term.
+
+    Every pair that occurs in ``min_documents`` texts is tested.  In a pair, each
+    term must say something that the other doesn't: among the texts with either
+    one, the presence of the other explains labels by ``min_gain`` nats or more.
+    ``texts`` has ``toxic`` and ascending distinct ``terms``.
+    """
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                lists = batch.column(1)
+                values, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy()
+                at = np.minimum(np.searchsorted(terms, values), len(terms) - 1)
+                hit = terms[at] == values
+                ends = np.concatenate([[0], np.cumsum(hit)])[offsets - offsets[0]]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(at[hit], pa.int32()))], ["toxic", "terms"])
+
+    # At most MAX_LABELLED texts, as numbers of terms: some ten megabytes, which every task gets.
+    held = texts.select("toxic", "terms").mapInArrow(known, "toxic boolean, terms array<int>").toArrow()
+    toxic = held["toxic"].to_numpy()
+    lists = held["terms"].take(pa.array(np.argsort(~toxic, kind="stable"))).combine_chunks()
+    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+    numbers, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+    offsets, n, n_toxic = offsets - offsets[0], len(terms), int(toxic.sum())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, ends, border = numbers.astype(np.int64), np.repeat(offsets[1:], np.diff(offsets)), offsets[n_toxic]
+        places, total, marked = np.argsort(values, kind="stable"), np.bincount(values, minlength=n), np.bincount(values[:border], minlength=n)
+        first = np.concatenate([[0], np.cumsum(total)])
+        logs = np.arange(len(offsets)) * np.log(np.maximum(np.arange(len(offsets)), 1))
+        unsure = lambda count, hits: logs[count] - logs[hits] - logs[count - hits]
+        for batch in batches:
+            found = [np.zeros(0, np.int64)]
+            for i in batch.column(0).to_pylist():
+                # Early terms have more terms after them, so each task gets early and late ones.
+                i = n - 1 - i // 2 if i % 2 else i // 2
+                start = places[first[i]:first[i + 1]] + 1
+                end = ends[start - 1]
+                after = np.concatenate([values[a:b] for a, b in zip(start.tolist(), end.tolist())])
+                both, hits = np.bincount(after, minlength=n), np.bincount(after[:(end - start)[start <= border].sum()], minlength=n)
+                j = np.flatnonzero(both >= min_documents)
+                both, hits = both[j], hits[j]
+                gain = lambda t: unsure(total[t], marked[t]) - unsure(both, hits) - unsure(total[t] - both, marked[t] - hits)
+                j = j[np.minimum(gain(i), gain(j)) >= min_gain]
+                if len(j):
+                    found += [np.array([i]), j]
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(found)))], ["term"])
+
+    pairs = texts.sparkSession.range(0, n, 1, 1 + n // 1000).mapInArrow(run, "term long").distinct().toArrow()
+    return terms[pairs["term"].to_numpy()]
+
+
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, min_documents: int = 5, min_deviations: float = 6.0) -> TermModel:
     """Fits a model to ``labels`` (``doc_id``, ``toxic`` of 0 or 1).
 
     At most MAX_LABELLED labels are used; ``usable`` may exclude some.  The
     model looks at terms that occur in ``min_documents`` labelled documents or
-    more and whose share of toxic documents is at least ``min_deviations``
-    standard deviations from the overall share; other terms carry no signal and
-    would add noise to long texts.  Null labels and doc_ids are left out; without
+    more and whose share of toxic documents, alone or beside some other term, is
+    at least ``min_deviations`` standard deviations from what is expected without
+    them; other terms would add noise to long texts.  Null labels and doc_ids are left out; without
     any labels the model gives every text a score of 0.
     """
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("double").alias("label")).dropna()
@@ -83,10 +139,21 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, min_do
         return none
     # Copies of one text say no more than the text itself.
     each = rows.groupBy(F.xxhash64("terms").alias("text")).agg(F.first("terms").alias("terms"), F.avg("label").alias("label"))
-    counted = each.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate"))
+    each = saved(each.withColumn("toxic", F.col("label") >= 0.5), "labelled-texts")
+    counted = each.select("label", "toxic", F.explode("terms").alias("term")).groupBy("term") \
+                  .agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate"), F.count_if("toxic").alias("hits")).filter(F.col("n") >= min_documents)
+    counted = saved(counted, "term-counts")
     deviations = F.abs(F.col("rate") - share) / F.sqrt(F.lit(share * (1 - share)) / F.col("n"))
     # Each document has few terms this far from chance, so this list stays short.
-    terms = np.array(sorted(r.term for r in counted.filter((F.col("n") >= min_documents) & (deviations >= min_deviations) & (F.abs(F.col("rate") - share) >= MIN_DIFFERENCE)).select("term").collect()), np.int64)
+    terms = np.array([r.term for r in counted.filter(deviations >= min_deviations).select("term").collect()], np.int64)
+    # A gain of d * d / 2 nats is as unlikely by chance as d deviations.  No other term
+    # can explain more about a term's texts than there is to explain.
+    min_gain = min_deviations**2 / 2
+    unsure = _xlogx(F.col("n")) - _xlogx(F.col("hits")) - _xlogx(F.col("n") - F.col("hits"))
+    open_terms = np.sort(counted.filter(unsure >= min_gain).select("term").toArrow()["term"].to_numpy())
+    if len(open_terms):
+        terms = np.concatenate([terms, _paired(each, open_terms, min_documents, min_gain)])
+    terms = np.unique(terms)
     if not len(terms):
         return none
     held = CountVectorizerModel.from_vocabulary([str(t) for t in terms], inputCol="terms", outputCol="features").setBinary(True)
