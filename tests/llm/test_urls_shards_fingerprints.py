@@ -42,6 +42,19 @@ def test_trees_on_held_out_urls(spark):
     assert url_filter.verdicts(urls.filter("false"), {}, url_filter.fit(urls.filter("false"))).count() == 0
 
 
+def test_suffix_rates_are_those_of_all_labelled_urls(spark, monkeypatch):
+    """Made-up URLs, many more than the trees are fitted on."""
+    monkeypatch.setattr(url_filter, "MAX_LABELLED", 40)
+    rows = [(f"http://site{i}.{'com' if i % 20 else 'rare'}/{i}", int(i % 20 == 0 or i % 3 == 0)) for i in range(600)]
+    model = url_filter.fit(spark.createDataFrame(rows, "url string, label int"))
+    rate = np.mean([label for _, label in rows])
+    got = {r.suffix: r.suffix_rate for r in model.suffixes.collect()}
+    assert set(got) == {"com", "rare"}
+    for suffix, found in got.items():
+        own = [label for url, label in rows if f".{suffix}/" in url]
+        assert abs(found - (sum(own) + 10 * rate) / (len(own) + 10)) < 1e-9
+
+
 def test_shards(spark):
     rows = [(i, t) for i, t in enumerate([None, "", "é"] + ["x" * (i % 9) for i in range(6000)])] + [(None, "a"), (None, None), (5, "again")]
     got = sharding.assign(table(spark, rows), 24).toPandas()

@@ -65,22 +65,22 @@ class UrlModel:
 
 
 def _with_rates(rows: DataFrame, suffixes: DataFrame, rate: float) -> DataFrame:
-    # One row per suffix among MAX_LABELLED URLs at most, so the table can be broadcast.
-    return rows.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_rate": rate})
+    # Mostly a short table, which the planner broadcasts; odd hosts can make it long.
+    return rows.join(suffixes, "suffix", "left").fillna({"suffix_rate": rate})
 
 
 def fit(labelled: DataFrame) -> UrlModel:
-    """Fits the trees to ``url`` and ``label`` (1: unwanted), of which MAX_LABELLED are
-    used at most.  Null URLs and labels are left out.  If all labels agree, or there
+    """Fits the trees to ``url`` and ``label`` (1: unwanted), of which they see
+    MAX_LABELLED at most; the suffixes' rates are those of all labelled URLs.  Null URLs and labels are left out.  If all labels agree, or there
     are none, every URL gets the more frequent one, or 0."""
-    sample = labelled.dropna(subset=["url", "label"]).select("url", F.col("label").cast("double").alias("label")).dropDuplicates(["url"]) \
-                     .orderBy(F.xxhash64("url"), "url").limit(MAX_LABELLED)
-    rows = saved(lexical_features(sample), "labelled-urls")
-    rate = rows.agg(F.avg("label")).first()[0] or 0.0
+    known = labelled.dropna(subset=["url", "label"]).select("url", F.col("label").cast("double").alias("label")).dropDuplicates(["url"])
+    known = saved(known, "known-urls")
+    rate = known.agg(F.avg("label")).first()[0] or 0.0
     # Ten more URLs with the overall rate keep rare suffixes near it.
-    suffixes = saved(rows.groupBy("suffix").agg(((F.sum("label") + 10 * rate) / (F.count(F.lit(1)) + 10)).alias("suffix_rate")), "suffix-rates")
+    suffixes = saved(lexical_features(known).groupBy("suffix").agg(((F.sum("label") + 10 * rate) / (F.count(F.lit(1)) + 10)).alias("suffix_rate")), "suffix-rates")
     if not 0 < rate < 1:
         return UrlModel(None, suffixes, rate)
+    rows = saved(lexical_features(known.orderBy(F.xxhash64("url"), "url").limit(MAX_LABELLED)), "labelled-urls")
     points = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     trees = GBTClassifier(maxIter=15, maxDepth=4, seed=5)
     data = saved(points.transform(_with_rates(rows, suffixes, rate)).select("features", "label"), "url-features")
