@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .text import saved
@@ -15,15 +15,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     round points every larger neighbour, then every smaller one, to the
     smallest node seen (large-star and small-star), until every node has one
     component and no component belongs to another, after about log(n) rounds.
-    Only that answer reaches the driver.
+    The smallest neighbour is an aggregate that is joined back, so that the links
+    of a node with very many of them are dealt to several tasks.  Only the answer
+    whether a round was the last reaches the driver.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u > v")
-    least = F.min("v").over(Window.partitionBy("u"))
     while True:
         both = edges.selectExpr("inline(array(struct(u, v), struct(v AS u, u AS v)))")
-        large = both.withColumn("m", F.least(least, F.col("u"))).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        small = large.withColumn("m", least).select("u", F.explode(F.array("u", "v")).alias("v"), "m").filter("v > m")
-        edges = saved(small.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "links")
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = saved(large.distinct(), "links")
+        small = large.join(large.groupBy("u").agg(F.min("v").alias("m")), "u")
+        small = small.selectExpr("inline(array(struct(v AS u, m AS v), struct(u, m AS v)))").filter("u > v")
+        edges = saved(small.distinct(), "links")
         found = edges.selectExpr("inline(array(struct(u AS node, v), struct(v AS node, v)))") \
                      .groupBy("node").agg(F.min("v").alias("component"), F.max("v").alias("other"))
         found = saved(found, "components")

@@ -12,7 +12,7 @@ from tillroll.session import new_work_dir
 
 from . import exact_duplicates as exact
 from . import near_duplicates as near
-from . import fingerprints, packing, piece_tokens, repeated_passages, sharding, token_files, toxicity, url_filter
+from . import fingerprints, packing, piece_tokens, repeated_passages, sharding, simhash, token_files, toxicity, url_filter
 from .text import documents
 
 #: Hosts and paths that are allowed or blocked whatever the URL looks like.
@@ -76,3 +76,9 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard out of 24 and its place in it."""
     shards = sharding.assign(documents(spark, data_dir), 24)
     return shards.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near fingerprints."""
+    found = simhash.simhash_duplicates(documents(spark, data_dir))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

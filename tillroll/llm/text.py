@@ -92,22 +92,36 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _power("down", len(sums))[starts] + (ends - starts).astype(np.uint64))
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray, outside: np.ndarray = _SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of all words of some rows, and each row's first word.
+
+    Words are runs without the bytes that ``outside`` marks, by default ASCII
+    white space.  ``offsets`` delimit the rows and begin with 0.
+    """
+    inside = ~outside[data]
+    before, after = np.zeros_like(inside), np.zeros_like(inside)
+    before[1:], after[:-1] = inside[:-1], inside[1:]
+    full = offsets[1:] > offsets[:-1]
+    before[offsets[:-1][full]] = False
+    after[offsets[1:][full] - 1] = False
+    starts = np.flatnonzero(inside & ~before)
+    return starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, offsets)
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z lower-cased."""
+    return _LOWER[data]
+
+
 def words(data: np.ndarray, offsets: np.ndarray, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of some rows, A-Z lower-cased, and each row's first word.
 
     Words are runs without ASCII white space, or with ``letters_only`` runs of
     letters and digits.  ``offsets`` delimit the rows in ``data``.
     """
-    data, at = _LOWER[data[offsets[0]:offsets[-1]]], offsets - offsets[0]
-    inside = ~(_NOT_ALNUM if letters_only else _SPACES)[data]
-    before, after = np.zeros_like(inside), np.zeros_like(inside)
-    before[1:], after[:-1] = inside[:-1], inside[1:]
-    full = at[1:] > at[:-1]
-    before[at[:-1][full]] = False
-    after[at[1:][full] - 1] = False
-    starts = np.flatnonzero(inside & ~before)
-    hashes = span_hashes(prefix_codes(data), starts, np.flatnonzero(inside & ~after) + 1)
-    return hashes, np.searchsorted(starts, at)
+    data = _LOWER[data[offsets[0]:offsets[-1]]]
+    starts, ends, first = word_spans(data, offsets - offsets[0], _NOT_ALNUM if letters_only else _SPACES)
+    return span_hashes(prefix_codes(data), starts, ends), first
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
