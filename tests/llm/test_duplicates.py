@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm import exact_duplicates, near_duplicates, repeated_passages
 from tillroll.llm.components import connected_components
@@ -80,6 +81,9 @@ def test_keeping_one_exact_copy(spark):
     docs = table(spark, rows)
     left = exact_duplicates.keep_one_of_each(docs)
     assert left.columns == docs.columns and sorted((r.doc_id, r.text) for r in left.collect()) == [(2, "aA"), (4, ""), (5, "b")]
+    # A doc_id that stands for two texts keeps only the one that is the last of its group.
+    left = exact_duplicates.keep_one_of_each(table(spark, [(5, "a"), (5, "b"), (9, "B")]))
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(5, "a"), (9, "B")]
 
 
 def brute_repeats(rows, length, first_stays):
@@ -108,11 +112,12 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, length, togethe
         spans = sum(k - 1 not in gone[i] for k in gone[i])
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans) == (len(raw), len(gone[i]), spans), i
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
+        assert {k for start, end in got[i].removed for k in range(start, end)} == set(gone[i])
 
 
 def test_first_copies_of_passages_stay(spark):
     rows = corpus()
-    docs = table(spark, rows)
+    docs = table(spark, rows).withColumns({"repeats": F.lit("own"), "start": F.lit(1)})
     gone = brute_repeats(rows, 200, True)
     left = repeated_passages.without_repeats(docs, 200)
     assert left.columns == docs.columns

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tillroll.llm import fingerprints, sharding, url_filter
 
@@ -67,12 +68,21 @@ def test_shards(spark):
     assert sharding.assign(table(spark, []), 3).count() == 0
 
 
-def test_weights_move_keys_in_their_subtree_only(spark):
+def test_weights_move_keys_between_changed_subtrees_only(spark):
     tree, heavier = sharding.even_tree(24), sharding.even_tree(24)
-    heavier[1][2][9] = 2.0
-    keys = spark.range(20_000)
-    got = keys.select(sharding.shard_of(keys.id, tree).alias("a"), sharding.shard_of(keys.id, heavier).alias("b")).toPandas()
-    assert set(got.b[got.a != got.b]) == {9} and 1.6 < (got.b == 9).sum() / (got.a == 9).sum() < 2.4
+    heavier[1][2][9] = 3.0
+    keys = spark.range(40_000)
+    after = sharding.descend(keys, "id", heavier).select("id", *[F.col(c).alias(f"new_{c}") for c in ("region", "rack", "shard")])
+    got = sharding.descend(keys, "id", tree).join(after, "id").toPandas()
+    moved = got[got.region != got.new_region]
+    assert set(moved.new_region) == {1} and set(moved.new_shard) == set(range(8, 16))
+    stayed = got[got.region == got.new_region]
+    moved = stayed[stayed["rack"] != stayed.new_rack]
+    assert set(moved.new_rack) == {2} and set(moved.new_shard) == {8, 9, 10, 11}
+    stayed = stayed[stayed["rack"] == stayed.new_rack]
+    assert set(stayed.new_shard[stayed["shard"] != stayed.new_shard]) == {9}
+    share = got.new_shard.value_counts(normalize=True)
+    assert abs(share[9] - 3 / 26) < 0.01 and abs(share[0] - 1 / 26) < 0.005
 
 
 def test_fingerprints_find_shared_passages():

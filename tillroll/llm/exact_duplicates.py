@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -111,8 +112,11 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without exact duplicates: of equal texts the largest doc_id stays.
 
-    Of rows that repeat a kept doc_id and its text, one stays.
+    Rows are matched by doc_id and text, as a doc_id may repeat.  Of rows that
+    repeat both, one stays.
     """
-    kept = exact_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    same = docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi")
-    return same.dropDuplicates(["doc_id", "text"])
+    kept = exact_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_kept"), F.col("text_sha256").alias("_kept_text")).distinct()
+    lowered = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), ascii_uppercase, ascii_lowercase)
+    named = docs.withColumn("_text", F.sha2(lowered.cast("binary"), 256))
+    same = named.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("_text") == F.col("_kept_text")), "left_semi")
+    return same.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)

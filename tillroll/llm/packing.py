@@ -66,7 +66,12 @@ def pack(lengths: DataFrame, buckets: int = 16, token_budget: int = 1 << 16) ->
     return slots.withColumn("batch", F.floor(F.col("_slot") / size)).withColumn("place", F.col("_slot") % size).drop("_slot")
 
 
-def byte_lengths(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of each text under a byte-level vocabulary: its UTF-8
+def with_byte_lengths(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_tokens`` of each text under a byte-level vocabulary: its UTF-8
     bytes and one end-of-text token.  Null counts as empty."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), (F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) + 1).cast("long").alias("n_tokens"))
+    return docs.withColumn("n_tokens", (F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) + 1).cast("long"))
+
+
+def byte_lengths(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``n_tokens`` of each text under a byte-level vocabulary."""
+    return with_byte_lengths(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "n_tokens")

@@ -17,7 +17,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .text import buffers, prefix_codes, row_groups, saved, span_hashes, utf8
@@ -72,12 +72,17 @@ def anchors(docs: DataFrame, min_bytes: int) -> DataFrame:
 def _recurring(rows: DataFrame) -> DataFrame:
     """Rows whose anchor occurs elsewhere, with: ``same``, how many share the
     surroundings; ``first``, whether this is the first of them; ``mixed``, whether
-    the anchor has other surroundings too."""
-    here, same, place = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around"), F.struct("doc_id", "start")
-    return rows.withColumn("same", F.count(F.lit(1)).over(same)) \
-               .withColumn("first", F.min(place).over(same) == place) \
-               .withColumn("mixed", F.min("around").over(here) != F.max("around").over(here)) \
-               .filter("same > 1 or mixed")
+    the anchor has other surroundings too.
+
+    All three are aggregates that are joined back, so that the rows of a passage
+    that very many documents share are dealt to several tasks.
+    """
+    rows, place = saved(rows, "anchors"), F.struct("doc_id", "start")
+    again = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("mixed")).filter("n > 1")
+    shared = saved(rows.join(again.select("anchor", "mixed"), "anchor"), "recurring-anchors")
+    alike = shared.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("same"), F.min(place).alias("_first"))
+    return shared.join(alike, ["anchor", "around"]).withColumn("first", F.col("_first") == place) \
+                 .drop("_first").filter("same > 1 or mixed").select(*rows.columns, "same", "first", "mixed")
 
 
 def _settled(rows: DataFrame) -> DataFrame:
@@ -211,7 +216,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     and rows without a doc_id take no part; a row that repeats another's doc_id
     and text counts as a copy of the same place.
     """
-    found = saved(_recurring(anchors(docs, min_bytes)), "anchors")
+    found = saved(_recurring(anchors(docs, min_bytes)), "shared-anchors")
     spans = _settled(found)
     rows = saved(_with_bytes(found.filter("mixed and first"), docs), "surroundings") \
         .withColumns({"low": F.lit(0).cast("long"), "high": F.lit(min_bytes - min_bytes // 2).cast("long")})
@@ -234,14 +239,16 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(starts[new].tolist(), ends[np.append(new[1:] - 1, len(ends) - 1)].tolist())
 
 
-def mark_repeats(docs: DataFrame, min_bytes: int = 400, keep_first: bool = True) -> DataFrame:
-    """``docs`` with ``repeats``: per row the maximal spans of UTF-8 bytes that repeat a
-    passage, null for none.  With ``keep_first`` a passage's first copy isn't among them."""
+def mark_repeats(docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, name: str = "repeats") -> DataFrame:
+    """``docs`` with a column ``name``, in place of any that it had: per row the spans of
+    UTF-8 bytes that repeat a passage, null for none.  With ``keep_first`` a passage's
+    first copy isn't among them."""
     spans = repeated_spans(docs, min_bytes)
     if keep_first:
         spans = spans.filter("earlier")
-    lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
-    return docs.join(lists, "doc_id", "left").select(*docs.columns, "repeats")
+    lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(name))
+    docs = docs.drop(name)
+    return docs.join(lists, "doc_id", "left").select(*docs.columns, name)
 
 
 def without_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -270,9 +277,9 @@ def without_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
             rest = [c for c in batch.schema.names if c not in ("_text", "_repeats")]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), *(batch.column(c) for c in rest)], ["_text", *rest])
 
-    marked = mark_repeats(docs, min_bytes)
+    marked = mark_repeats(docs, min_bytes, name="_repeats")
     own = [c for c in docs.columns if c != "text"]
-    rows = marked.select(F.col("text").cast("string").alias("_text"), F.col("repeats").alias("_repeats"), F.col("repeats").isNotNull().alias("_cut"), *own)
+    rows = marked.select(F.col("text").cast("string").alias("_text"), "_repeats", F.col("_repeats").isNotNull().alias("_cut"), *own)
     cut = rows.mapInArrow(run, rows.drop("_repeats").schema).filter("not _cut or _text is not null")
     if "n_chars" in own:
         cut = cut.withColumn("n_chars", F.when(F.col("_cut"), F.length("_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
@@ -283,23 +290,26 @@ def repeat_digests(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """What removing every copy of repeated passages, the first included, leaves.
 
     Per row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
-    spans) and ``kept_sha256`` of the bytes that are left.
+    spans), ``kept_sha256`` of the bytes that are left, and ``removed``, the removed
+    spans as (start, end).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, spans in zip(batch.column(1), batch.column(2)):
-                text, at, removed, count, digest = memoryview(text.as_buffer()), 0, 0, 0, sha256()
+                text, at, gone, digest = memoryview(text.as_buffer()), 0, [], sha256()
                 if spans.is_valid and len(spans):
                     for a, b in _merged(*(spans.values.field(i).to_numpy() for i in (0, 1))):
                         digest.update(text[at:a])
-                        removed, count, at = removed + b - a, count + 1, b
+                        gone.append({"start": a, "end": b})
+                        at = b
                 digest.update(text[at:])
-                rows.append((len(text), removed, count, digest.hexdigest()))
-            columns = list(zip(*rows)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.string()]))],
-                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                rows.append((len(text), sum(g["end"] - g["start"] for g in gone), len(gone), digest.hexdigest(), gone))
+            columns = list(zip(*rows)) or [[]] * 5
+            kinds = [pa.int64()] * 3 + [pa.string(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, kinds))],
+                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed"])
 
     marked = mark_repeats(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), min_bytes, keep_first=False)
     return marked.select("doc_id", utf8().alias("text"), "repeats") \
-                 .mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+                 .mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<start: long, end: long>>")

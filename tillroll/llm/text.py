@@ -33,6 +33,12 @@ def documents(spark: SparkSession, data_dir: str, name: str = "documents") -> Da
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Lets Spark hand its Python workers ``rows`` rows at a time from now on.  Whole texts are
+    long, so the default of ten thousand rows fills memory for nothing."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def utf8(text: str | Column = "text") -> Column:
     """The UTF-8 bytes of a text column; null counts as empty."""
     col = F.col(text) if isinstance(text, str) else text
