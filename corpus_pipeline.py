@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import exact_duplicates, near_duplicates, packing, repeated_passages, toxicity
-from tillroll.llm.text import documents, saved
+from tillroll.llm.text import documents, saved, small_batches
 
 #: UTF-8 bytes from which a passage that repeats across documents is cut: about fifty short words.
 PASSAGE_BYTES = 200
@@ -16,6 +16,7 @@ PASSAGE_BYTES = 200
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the folder's labels, doesn't reject."""
+    small_batches(spark)
     return toxicity.without_toxic(docs, toxicity.fit(docs, documents(spark, sf_dir, "labels")))
 
 
@@ -35,8 +36,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Length bucket, batch and place of every document that is left."""
-    return packing.pack(packing.byte_lengths(docs))
+    """Every document that is left, whole, with its length bucket, batch and place."""
+    return packing.pack(packing.with_byte_lengths(docs))
 
 
 STAGES = [
