@@ -34,7 +34,6 @@ def _auc(df):
 
 
 @pytest.mark.parametrize("make,score", [
-    (lambda: ML.boosted_classifier("trips_lt_5", 20, 0.1, 3), None),
     (lambda: ML.forest_classifier("trips_lt_5", 20), None),
     (lambda: ML.logistic_classifier("trips_lt_5", 1.0, "l2", 400), None),
     (lambda: ML.bayes_classifier("trips_lt_5"), None),
@@ -48,7 +47,6 @@ def test_classifiers_find_planted_signal(planted, make, score):
 
 
 @pytest.mark.parametrize("make", [
-    lambda: ML.boosted_regressor("y", 30, 0.1, 3),
     lambda: ML.forest_regressor("y", 30),
     lambda: ML.linear_regressor("y", 1e-3, 0.0),
     lambda: ML.linear_regressor("y", 0.0, 0.0, "huber"),

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, NaiveBayes,
+from pyspark.ml.classification import (LinearSVC, LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
+from pyspark.ml.regression import (DecisionTreeRegressor, LinearRegression,
                                    RandomForestRegressor)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +34,6 @@ def margin_score(col: str = "rawPrediction"):
     return 1 / (1 + F.exp(-vector_to_array(F.col(col))[1]))
 
 
-def boosted_classifier(label: str, trees: int = 500, rate: float = 0.05, depth: int = 8, seed: int = 44):
-    return GBTClassifier(labelCol=label, featuresCol=FEATURES, maxIter=trees, stepSize=rate,
-                         maxDepth=depth, seed=seed)
-
-
 def forest_classifier(label: str, trees: int = 100, seed: int = 44):
     return RandomForestClassifier(labelCol=label, featuresCol=FEATURES, numTrees=trees, seed=seed)
 
@@ -62,12 +57,6 @@ def polynomial(degree: int, inp: str = FEATURES, out: str = "poly") -> Polynomia
     return PolynomialExpansion(degree=degree, inputCol=inp, outputCol=out)
 
 
-def boosted_regressor(label: str, trees: int = 500, rate: float = 0.1, depth: int = 4, seed: int = 44,
-                      loss: str = "squared", subset: str = "all", features: str = FEATURES):
-    return GBTRegressor(labelCol=label, featuresCol=features, maxIter=trees, stepSize=rate, maxDepth=depth,
-                        seed=seed, lossType=loss, featureSubsetStrategy=subset)
-
-
 def forest_regressor(label: str, trees: int = 100, seed: int = 44, features: str = FEATURES):
     return RandomForestRegressor(labelCol=label, featuresCol=features, numTrees=trees, seed=seed)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,31 +32,29 @@ def model_dir(spark: SparkSession, data_dir: str, name: str, extra=None) -> str:
     return os.path.join(session.work_root(spark), "models", f"{name}-{_data_key(spark, data_dir, name, extra)}")
 
 
+def parts(spark: SparkSession, data_dir: str, name: str, build, extra=None) -> str:
+    """Folder holding all parts of a fitted model of this data.
+
+    ``build(folder)`` saves the parts.  A record that names the folder is written
+    last: after a stop between two parts there is none, and the next run builds the
+    model anew in another folder.
+    """
+    def recorded() -> DataFrame:
+        folder = session.new_work_dir(spark, name)
+        build(folder)
+        return spark.createDataFrame([(folder,)], "folder string")
+
+    return table(spark, data_dir, f"{name}-record", recorded, extra).first()["folder"]
+
+
 def stage(spark: SparkSession, data_dir: str, name: str, fit, load, extra=None):
     """A fitted ML stage: loaded if saved for this data, else fitted by ``fit()`` and saved."""
-    path = model_dir(spark, data_dir, name, extra)
-    try:
-        return load(path)
-    except Exception:
-        model = fit()
-        save_new(model, path)
-        return model
-
-
-def save_new(model, path: str) -> str:
-    """Saves an ML stage to ``path``, or to a fresh sibling folder if ``path``
-    is already taken (an earlier, unfinished save is never deleted)."""
-    try:
-        model.write().save(path)
-        return path
-    except Exception:
-        alt = f"{path}-{uuid.uuid4().hex[:8]}"
-        model.write().save(alt)
-        return alt
+    folder = parts(spark, data_dir, name, lambda at: fit().write().save(os.path.join(at, "stage")), extra)
+    return load(os.path.join(folder, "stage"))
 
 
 def table(spark: SparkSession, data_dir: str, name: str, build, extra=None) -> DataFrame:
-    """A small derived table: read if written for this data, else built and written."""
+    """A derived table: read if written for this data, else built and written."""
     path = model_dir(spark, data_dir, name, extra)
     folder, done = sinks.table_at(spark, path)
     return spark.read.parquet(folder) if done else sinks.write_table(build(), path)

@@ -13,14 +13,16 @@ import json
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import astuple, replace
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import session
 from . import store
+from ..operators import boosting as B
 from ..operators import encoders as E
 from ..operators import metrics as M
 from ..operators import models as ML
@@ -41,55 +43,54 @@ SPEND_TARGET = "total_price"
 
 # --- shared data -----------------------------------------------------------------------
 
-def model_dir(spark: SparkSession, data_dir: str, name: str, extra=None) -> str:
-    return store.model_dir(spark, data_dir, name, extra)
-
-
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide trip features with a repeatable household-week train/test side."""
-    feats = session.materialize(receipt_features_frame(Tables(spark, data_dir)))
+    feats = store.table(spark, data_dir, "trip-features", lambda: receipt_features_frame(Tables(spark, data_dir)))
     return S.split_sides(feats, SPLIT_KEYS, TEST_SHARE, SPLIT_SEED)
 
 
 def encoded_sides(spark: SparkSession, data_dir: str):
     """(chain, encoded training rows, encoded test rows); the chain sees training rows only."""
-    rows = split_features(spark, data_dir)
-    train = rows.filter(F.col("side") == "train")
-    test = rows.filter(F.col("side") == "test")
-    chain = encoder_chain().fit(train)
+    side = lambda rows, name: rows.filter(F.col("side") == name)
+    chain = store.stage(spark, data_dir, "trip-encoders", lambda: encoder_chain().fit(side(split_features(spark, data_dir), "train")), PipelineModel.load)
     cols = ["receipt_id", "household_id", "week", LABEL, *CLASSIFIER_FEATURES]
-    return chain, chain.transform(train).select(*cols), chain.transform(test).select(*cols)
+    rows = store.table(spark, data_dir, "encoded-trips", lambda: chain.transform(split_features(spark, data_dir)).select("side", *cols))
+    return chain, side(rows, "train").select(*cols), side(rows, "test").select(*cols)
+
+
+def balanced_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encoded training trips plus synthetic minority rows that balance the labels."""
+    def build() -> DataFrame:
+        _, train, _ = encoded_sides(spark, data_dir)
+        return N.smote(train, "receipt_id", CLASSIFIER_FEATURES, LABEL, k=5, seed=SPLIT_SEED)
+
+    return store.table(spark, data_dir, "balanced-trips", build)
 
 
-def _scored(df: DataFrame, model, threshold: float, score=None) -> DataFrame:
-    out = model.transform(ML.assemble(df, CLASSIFIER_FEATURES))
-    prob = (score if score is not None else ML.positive_probability()).alias("probability")
-    out = out.select("receipt_id", F.col(LABEL).cast("int").alias(LABEL), prob)
+def _scored(df: DataFrame, model: B.BoostedTrees, threshold: float) -> DataFrame:
+    out = model.predict(df.withColumn(LABEL, F.col(LABEL).cast("int")), ["receipt_id", LABEL], "probability")
     return out.withColumn("prediction", M.apply_threshold(F.col("probability"), threshold))
 
 
 # --- the production trip classifier -------------------------------------------------------
 
-def fitted_trip_classifier(spark: SparkSession, data_dir: str, trees: int = 500, rate: float = 0.05,
-                           depth: int = 8):
+#: The settings of the deployed trip classifier.
+TRIP_TREES = B.Settings(trees=500, rate=0.05, depth=8)
+#: The settings of the deployed spend regressor.
+SPEND_TREES = B.Settings(trees=500, rate=0.1, depth=4)
+GRADIENT_TREES = B.Settings(trees=600, rate=0.1, depth=3)
+
+
+def fitted_trip_classifier(spark: SparkSession, data_dir: str, settings: B.Settings = TRIP_TREES):
     """(encoder chain, boosted classifier, test rows) — loaded if already trained on this data."""
-    path = model_dir(spark, data_dir, "trip-classifier", [trees, rate, depth])
-    chain, train, test = None, None, None
-    try:
-        chain = PipelineModel.load(os.path.join(path, "chain"))
-        gbt = GBTClassificationModel.load(os.path.join(path, "classifier"))
-        rows = split_features(spark, data_dir).filter(F.col("side") == "test")
-        test = chain.transform(rows).select("receipt_id", LABEL, *CLASSIFIER_FEATURES)
-        return chain, gbt, test
-    except Exception:
-        pass
-    chain, train, test = encoded_sides(spark, data_dir)
-    balanced = N.smote(train, "receipt_id", CLASSIFIER_FEATURES, LABEL, k=5, seed=SPLIT_SEED)
-    balanced = balanced.checkpoint(eager=True)
-    gbt = ML.boosted_classifier(LABEL, trees, rate, depth).fit(ML.assemble(balanced, CLASSIFIER_FEATURES))
-    if store.save_new(chain, os.path.join(path, "chain")) == os.path.join(path, "chain"):
-        store.save_new(gbt, os.path.join(path, "classifier"))
-    return chain, gbt, test
+    def build(folder: str) -> None:
+        chain, _, _ = encoded_sides(spark, data_dir)
+        chain.write().save(os.path.join(folder, "encoders"))
+        B.fit(balanced_trips(spark, data_dir), CLASSIFIER_FEATURES, LABEL, settings, binary=True).save(spark, os.path.join(folder, "classifier"))
+
+    folder = store.parts(spark, data_dir, "trip-classifier", build, astuple(settings))
+    _, _, test = encoded_sides(spark, data_dir)
+    return PipelineModel.load(os.path.join(folder, "encoders")), B.BoostedTrees.load(spark, os.path.join(folder, "classifier")), test
 
 
 def train_trip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,33 +110,53 @@ def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training trips, encoded, plus synthetic minority rows that balance the labels."""
-    _, train, _ = encoded_sides(spark, data_dir)
-    return N.smote(train, "receipt_id", CLASSIFIER_FEATURES, LABEL, k=5, seed=SPLIT_SEED)
+    return balanced_trips(spark, data_dir)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized impurity importances of the 28 encoded inputs, ranked."""
     _, gbt, _ = fitted_trip_classifier(spark, data_dir)
-    imp = gbt.featureImportances.toArray().tolist()
+    imp = gbt.importances.tolist()
     rows = sorted(zip(CLASSIFIER_FEATURES, imp), key=lambda x: (-x[1], x[0]))
     return spark.createDataFrame([(c, float(v), i + 1) for i, (c, v) in enumerate(rows)],
                                  "column string, importance double, rank int")
 
 
+def fitted_selected_classifier(spark: SparkSession, data_dir: str) -> B.BoostedTrees:
+    """The trip classifier refitted on the inputs whose importance is at least the mean."""
+    def build(folder: str) -> None:
+        _, whole, _ = fitted_trip_classifier(spark, data_dir)
+        keep = [c for c, v in zip(CLASSIFIER_FEATURES, whole.importances) if v >= whole.importances.mean()]
+        B.fit(balanced_trips(spark, data_dir), keep, LABEL, TRIP_TREES, binary=True).save(spark, os.path.join(folder, "classifier"))
+
+    return B.BoostedTrees.load(spark, os.path.join(store.parts(spark, data_dir, "selected-classifier", build), "classifier"))
+
+
 def select_from_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit on features with importance at least the mean; score held-out trips at 0.14."""
-    _, gbt, _ = fitted_trip_classifier(spark, data_dir)
-    imp = gbt.featureImportances.toArray()
-    keep = [c for c, v in zip(CLASSIFIER_FEATURES, imp) if v >= imp.mean()]
-    spark.createDataFrame([(c,) for c in keep], "column string").write.parquet(
-        session.new_work_dir(spark, "selected-features"))
-    chain, train, test = encoded_sides(spark, data_dir)
-    balanced = N.smote(train, "receipt_id", CLASSIFIER_FEATURES, LABEL, k=5, seed=SPLIT_SEED).checkpoint(eager=True)
-    model = ML.boosted_classifier(LABEL).fit(ML.assemble(balanced, keep))
-    out = model.transform(ML.assemble(test, keep))
-    return out.select("receipt_id", F.col(LABEL).cast("int").alias(LABEL),
-                      ML.positive_probability().alias("probability")) \
-              .withColumn("prediction", M.apply_threshold(F.col("probability"), PRODUCTION_THRESHOLD))
+    model = fitted_selected_classifier(spark, data_dir)
+    _, _, test = encoded_sides(spark, data_dir)
+    return _scored(test, model, PRODUCTION_THRESHOLD)
+
+
+STAGES = [(1, "unbalanced", 0.5), (2, "balanced", 0.5), (3, "selected", 0.5), (4, "tuned", PRODUCTION_THRESHOLD)]
+
+
+def classifier_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the trip classifier improves, stage by stage, on the same held-out trips: fitted on
+    the training trips as they are, on balanced ones, on selected inputs, and with the
+    production threshold."""
+    _, train, test = encoded_sides(spark, data_dir)
+    plain = B.fit(train, CLASSIFIER_FEATURES, LABEL, B.Settings(trees=100, rate=0.1, depth=4), binary=True)
+    _, balanced, _ = fitted_trip_classifier(spark, data_dir)
+    selected = fitted_selected_classifier(spark, data_dir)
+    scored = [_scored(test, model, threshold).select(F.lit(stage).alias("stage"), F.lit(name).alias("name"), F.lit(len(model.columns)).alias("n_features"), LABEL, "prediction")
+              for (stage, name, threshold), model in zip(STAGES, (plain, balanced, selected, selected))]
+    keys = ["stage", "name", "n_features"]
+    table = M.rates(M.confusion_counts(reduce(DataFrame.unionByName, scored), keys, LABEL, "prediction"), keys, keep_counts=True)
+    before = F.lag("sensitivity").over(Window.orderBy("stage"))  # four rows
+    return table.select(*keys, *[F.col(c).cast("bigint").alias(c) for c in ("tn", "fp", "fn", "tp")], "accuracy", "sensitivity", "specificity", "precision",
+                        F.when(before != 0, (F.col("sensitivity") - before) / before).alias("sensitivity_change"))
 
 
 # --- other classifier families ----------------------------------------------------------------
@@ -259,7 +280,7 @@ def scaled_spend_sides(spark: SparkSession, data_dir: str, inputs=None):
     zcols = [f"z_{c}" for c in inputs]
     def prep(df):
         return ML.assemble(scaler.transform(df), zcols).select(
-            "receipt_id", "household_id", "week", F.col(SPEND_TARGET).cast("double").alias("target"), "y", ML.FEATURES)
+            "receipt_id", "household_id", "week", F.col(SPEND_TARGET).cast("double").alias("target"), "y", ML.FEATURES, *zcols)
     return scaler, inputs, prep(train).persist(), prep(test)
 
 
@@ -300,34 +321,42 @@ def forest_regressor(spark: SparkSession, data_dir: str, grid=(100, 300)) -> Dat
     return _regressor_job(spark, data_dir, lambda n: [((t,), ML.forest_regressor("y", t)) for t in grid])
 
 
+def _boosted(inputs: list[str], settings: B.Settings) -> B.Booster:
+    return B.Booster([f"z_{c}" for c in inputs], "y", settings)
+
+
+def saved_spend_regressor(spark: SparkSession, data_dir: str):
+    """(scaler, inputs, model) of the production boosted spend regressor, fitted if there is none."""
+    def build(folder: str) -> None:
+        scaler, inputs, train, _ = scaled_spend_sides(spark, data_dir)
+        scaler.write().save(os.path.join(folder, "scaler"))
+        spark.createDataFrame([(inputs,)], "columns array<string>").write.parquet(os.path.join(folder, "inputs"))
+        _boosted(inputs, SPEND_TREES).fit(train).model.save(spark, os.path.join(folder, "model"))
+
+    folder = store.parts(spark, data_dir, "spend-regressor", build)
+    return (E.ScaleModel.load(os.path.join(folder, "scaler")), spark.read.parquet(os.path.join(folder, "inputs")).first()["columns"],
+            B.BoostedTrees.load(spark, os.path.join(folder, "model")))
+
+
 def fitted_spend_regressor(spark: SparkSession, data_dir: str):
-    """(scaler, inputs, model, test rows) of the production boosted spend regressor."""
-    from pyspark.ml.regression import GBTRegressionModel
-    scaler, inputs, train, test = scaled_spend_sides(spark, data_dir)
-    path = model_dir(spark, data_dir, "spend-regressor")
-    try:
-        model = GBTRegressionModel.load(os.path.join(path, "model"))
-    except Exception:
-        model = ML.boosted_regressor("y").fit(train)
-        if store.save_new(model, os.path.join(path, "model")) == os.path.join(path, "model"):
-            store.save_new(scaler, os.path.join(path, "scaler"))
-            spark.createDataFrame([(c,) for c in inputs], "column string").write.parquet(
-                os.path.join(path, "inputs"))
+    """(scaler, inputs, model, training rows, test rows) of the production spend regressor."""
+    scaler, inputs, model = saved_spend_regressor(spark, data_dir)
+    _, _, train, test = scaled_spend_sides(spark, data_dir, inputs)
     return scaler, inputs, model, train, test
 
 
 def boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees (500, rate 0.1, depth 4, squared loss) on standardized spend."""
     scaler, _, model, _, test = fitted_spend_regressor(spark, data_dir)
-    return _money(scaler, model.transform(test))
+    return _money(scaler, model.predict(test, ["receipt_id", "target"]))
 
 
 def train_spend_regressor(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
     """Select inputs, split, standardize, fit boosted trees; predict held-out spend and
     record a 10-fold cross-validated RMSE of the training rows."""
-    scaler, _, model, train, test = fitted_spend_regressor(spark, data_dir)
-    out = _money(scaler, model.transform(test))
-    cv = cross_validated_rmse(train, {"boosted_regressor": lambda: ML.boosted_regressor("y")}, folds)
+    scaler, inputs, model, train, test = fitted_spend_regressor(spark, data_dir)
+    out = _money(scaler, model.predict(test, ["receipt_id", "target"]))
+    cv = cross_validated_rmse(train, {"boosted_regressor": lambda: _boosted(inputs, SPEND_TREES)}, folds)
     run_dir = session.new_work_dir(spark, "spend-regressor-metrics")
     cv.write.parquet(os.path.join(run_dir, "cross_validation"))
     M.regression_errors(out.withColumn("_all", F.lit(1)), ["_all"], "target", "prediction").drop("_all") \
@@ -401,12 +430,14 @@ def adaboost_regressor(spark: SparkSession, data_dir: str, rounds: int = 100, ra
 def voting_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted mean of a random forest, gradient boosting, cubic ridge and boosted trees."""
     from pyspark.ml import Pipeline
-    scaler, _, train, test = scaled_spend_sides(spark, data_dir)
+    scaler, inputs, train, test = scaled_spend_sides(spark, data_dir)
+    root = int(len(inputs) ** 0.5)
     members = {
         "forest": ML.forest_regressor("y", 100),
-        "gradient": ML.boosted_regressor("y", 600, 0.1, 3, subset="sqrt"),
         "cubic_ridge": Pipeline(stages=[ML.polynomial(3), ML.ridge_regressor("y", 1.0, train.count(), features="poly")]),
-        "boosted": ML.boosted_regressor("y", 500, 0.1, 4),
+        # Last, as these drop the vectors that the others read.
+        "gradient": _boosted(inputs, replace(GRADIENT_TREES, columns=root)),
+        "boosted": _boosted(inputs, SPEND_TREES),
     }
     out = test
     for name, est in members.items():
@@ -435,10 +466,10 @@ def cross_validated_rmse(train: DataFrame, makers: dict, folds: int = 10) -> Dat
 
 def cross_validate_rmse(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
     """Ten-fold cross-validated RMSE of the boosted, forest and gradient-boosting spend models."""
-    _, _, train, _ = scaled_spend_sides(spark, data_dir)
-    makers = {"boosted_regressor": lambda: ML.boosted_regressor("y"),
+    _, inputs, train, _ = scaled_spend_sides(spark, data_dir)
+    makers = {"boosted_regressor": lambda: _boosted(inputs, SPEND_TREES),
               "forest_regressor": lambda: ML.forest_regressor("y", 100),
-              "gradient_boosting": lambda: ML.boosted_regressor("y", 600, 0.1, 3)}
+              "gradient_boosting": lambda: _boosted(inputs, GRADIENT_TREES)}
     return cross_validated_rmse(train, makers, folds)
 
 
@@ -450,8 +481,7 @@ def score_baskets(spark: SparkSession, data_dir: str, out_dir: str | None = None
     from .baskets import basket_features_frame
     chain, gbt, _ = fitted_trip_classifier(spark, data_dir)
     feats = basket_features_frame(Tables(spark, data_dir))
-    scored = gbt.transform(ML.assemble(chain.transform(feats), CLASSIFIER_FEATURES))
-    out = scored.select("basket_id", "household_id", ML.positive_probability().alias("probability"))
+    out = gbt.predict(chain.transform(feats), ["basket_id", "household_id"], "probability")
     out = out.withColumn("prediction", M.apply_threshold(F.col("probability"), PRODUCTION_THRESHOLD))
     path = os.path.join(out_dir or session.new_work_dir(spark, "basket-scores"), "scores")
     return sinks.write_table(out, path, resume=False)
@@ -471,23 +501,20 @@ def fitted_class_and_spend(spark: SparkSession, data_dir: str, trees: int = 100)
     class_in = [c for c in numeric if c not in CLASS_LEAKS]
     spend_in = [c for c in numeric if c not in SPEND_LEAKS and c != LABEL]
     scaled = sorted(set(class_in) | set(spend_in) | {SPEND_TARGET})
-    path = model_dir(spark, data_dir, "class-and-spend", [trees])
-    try:
-        scaler = E.ScaleModel.load(os.path.join(path, "scaler"))
-        clf = RandomForestClassificationModel.load(os.path.join(path, "classifier"))
-        reg = RandomForestRegressionModel.load(os.path.join(path, "regressor"))
-        return scaler, class_in, spend_in, clf, reg
-    except Exception:
-        pass
-    train = rows.filter(F.col("side") == "train")
-    scaler = E.StandardScaler(inputCols=scaled, outputCols=[f"z_{c}" for c in scaled]).fit(train)
-    z = scaler.transform(train).persist()
-    clf = ML.forest_classifier(LABEL, trees).fit(ML.assemble(z, [f"z_{c}" for c in class_in]))
-    reg = ML.forest_regressor(f"z_{SPEND_TARGET}", trees).fit(ML.assemble(z, [f"z_{c}" for c in spend_in]))
-    z.unpersist()
-    if store.save_new(scaler, os.path.join(path, "scaler")) == os.path.join(path, "scaler"):
-        store.save_new(clf, os.path.join(path, "classifier"))
-        store.save_new(reg, os.path.join(path, "regressor"))
+
+    def build(folder: str) -> None:
+        train = rows.filter(F.col("side") == "train")
+        scaler = E.StandardScaler(inputCols=scaled, outputCols=[f"z_{c}" for c in scaled]).fit(train)
+        z = scaler.transform(train).persist()
+        fitted = {"scaler": scaler, "classifier": ML.forest_classifier(LABEL, trees).fit(ML.assemble(z, [f"z_{c}" for c in class_in])),
+                  "regressor": ML.forest_regressor(f"z_{SPEND_TARGET}", trees).fit(ML.assemble(z, [f"z_{c}" for c in spend_in]))}
+        z.unpersist()
+        for name, model in fitted.items():
+            model.write().save(os.path.join(folder, name))
+
+    folder = store.parts(spark, data_dir, "class-and-spend", build, [trees])
+    kinds = {"scaler": E.ScaleModel, "classifier": RandomForestClassificationModel, "regressor": RandomForestRegressionModel}
+    scaler, clf, reg = (kind.load(os.path.join(folder, name)) for name, kind in kinds.items())
     return scaler, class_in, spend_in, clf, reg
 
 
@@ -557,11 +584,11 @@ def classifier_grids(n_rows: int) -> dict:
         "nearest_neighbours": [((5,), _NeighbourVote(LABEL, k=5))],
         "naive_bayes": [((), ML.bayes_classifier(LABEL))],
         "support_vector": [((c,), ML.svm_classifier(LABEL, c, n_rows)) for c in (0.1, 10.0)],
-        "boosted_trees": [((100, 0.1, 4), ML.boosted_classifier(LABEL, 100, 0.1, 4))],
+        "boosted_trees": [((100, 0.1, 4), B.Booster(CLASSIFIER_FEATURES, LABEL, B.Settings(trees=100, rate=0.1, depth=4), binary=True))],
     }
 
 
-def regressor_grids(n_rows: int) -> dict:
+def regressor_grids(n_rows: int, inputs: list[str]) -> dict:
     from pyspark.ml import Pipeline
     return {
         "linear": [((), ML.linear_regressor("y"))],
@@ -569,12 +596,12 @@ def regressor_grids(n_rows: int) -> dict:
         "lasso": [((a,), ML.linear_regressor("y", a, 1.0)) for a in (0.02, 0.03)],
         "elastic_net": [((a, 0.3), ML.linear_regressor("y", a, 0.3)) for a in (1e-3, 1e-1)],
         "forest": [((100,), ML.forest_regressor("y", 100))],
-        "gradient_boosting": [((100, 0.1, 3), ML.boosted_regressor("y", 100, 0.1, 3))],
+        "gradient_boosting": [((100, 0.1, 3), _boosted(inputs, B.Settings(trees=100, depth=3)))],
         "adaptive_boosting": [((10, 0.5, "linear"), _AdaBoost(10, 0.5, "linear"))],
         "nearest_neighbours": [((5,), _NeighbourVote("y", k=5))],
         "polynomial_ridge": [((2, 1.0), Pipeline(stages=[ML.polynomial(2),
                                                          ML.ridge_regressor("y", 1.0, n_rows, features="poly")]))],
-        "boosted_trees": [((100, 0.1, 4), ML.boosted_regressor("y", 100, 0.1, 4))],
+        "boosted_trees": [((100, 0.1, 4), _boosted(inputs, B.Settings(trees=100, depth=4)))],
     }
 
 
@@ -595,8 +622,8 @@ def grid_search_leaderboard(spark: SparkSession, data_dir: str, folds: int = 5,
         rows.append(("classification", family, json.dumps(params), cv, _accuracy(model.transform(test)),
                      time.time() - t0))
     train.unpersist()
-    _, _, rtrain, rtest = scaled_spend_sides(spark, data_dir)
-    for family, grid in (spend_grids or regressor_grids(rtrain.count())).items():
+    _, inputs, rtrain, rtest = scaled_spend_sides(spark, data_dir)
+    for family, grid in (spend_grids or regressor_grids(rtrain.count(), inputs)).items():
         t0 = time.time()
         params, cv, model = _cv_fit(grid, rtrain, folds, _neg_mse)
         rows.append(("regression", family, json.dumps(params), -cv, -_neg_mse(model.transform(rtest)),
