@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 #: Rows that one task holds, until MAX_TASKS tasks are busy.
 TASK_ROWS, MAX_TASKS = 1_000_000, 32
-#: Ranges of equal row counts that a column is cut into.
+#: Ranges that a column is cut into: of equal row counts, but finer for the largest values.
 BINS = 32
+SHARES = [*(i / (BINS - 3) for i in range(1, BINS - 3)), 0.985, 0.995, 0.999]
 
 
 @dataclass(frozen=True)
@@ -167,8 +168,7 @@ def fit(df: DataFrame, columns: list[str], label: str, settings: Settings, binar
     """Boosted trees for ``label``: of 0 and 1 if ``binary`` (logistic loss), else a number
     (squared loss).  Nulls in ``columns`` count as 0; rows without a label are left out."""
     rows = df.select(F.col(label).cast("double").alias("_y"), *[_number(c).alias(f"_x{i}") for i, c in enumerate(columns)]).filter("_y is not null")
-    shares = [i / BINS for i in range(1, BINS)]
-    facts = rows.agg(F.count(F.lit(1)).alias("n"), *[F.percentile_approx(f"_x{i}", shares, 10_000).alias(f"e{i}") for i in range(len(columns))]).first()
+    facts = rows.agg(F.count(F.lit(1)).alias("n"), *[F.percentile_approx(f"_x{i}", SHARES, 10_000).alias(f"e{i}") for i in range(len(columns))]).first()
     edges = [np.unique(facts[f"e{i}"] or []) for i in range(len(columns))]
     tasks = int(min(MAX_TASKS, max(1, -(-facts["n"] // TASK_ROWS))))
 

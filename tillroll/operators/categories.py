@@ -9,12 +9,18 @@ receipt's venue matches, every line of the receipt counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
 from .trips import week_window
 
+#: Rules whose matches one whole number holds.
+MASK_BITS = 62
+
+
 def _zero(precision: int = 28):
     return F.lit(0).cast(f"decimal({precision},2)")
 
@@ -33,17 +39,20 @@ def receipt_line_totals(lines: DataFrame, rules: list[R.Rule], key: str = "recei
     """
     ids = [] if line_id is None else [line_id]
     lowered = lines.select(key, *ids, F.col(price_col).alias("_price"), R.lowered(F.col(name_col)).alias("_name"))
-    flagged = lowered.select(key, *ids, "_price", *[R.name_match(r, F.col("_name")).alias(f"_f{i}")
-                                                     for i, r in enumerate(rules)])
+    # Each mask holds the matches of up to MASK_BITS rules, so that a line stays a few numbers wide.
+    masks = [rules[i:i + MASK_BITS] for i in range(0, len(rules), MASK_BITS)]
+    bits = lambda part: reduce(lambda m, c: m.bitwiseOR(c), [F.when(R.name_match(r, F.col("_name")), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, r in enumerate(part)])
+    flagged = lowered.select(key, *ids, "_price", *[bits(part).alias(f"_m{j}") for j, part in enumerate(masks)])
     if ids:
         flagged = flagged.filter(F.col(key).isNotNull()).repartition(key).dropDuplicates([key, *ids])
     price = F.col("_price")
     aggs = [F.count(F.lit(1)).alias("n_lines"),
             F.coalesce(F.sum(price), _zero()).alias("lines_total")]
-    for i, r in enumerate(rules):
-        hit = F.col(f"_f{i}")
-        aggs.append(F.count_if(hit).alias(f"_n_{r.category}"))
-        aggs.append(F.coalesce(F.sum(F.when(hit, price)), _zero()).alias(f"_s_{r.category}"))
+    for j, part in enumerate(masks):
+        for i, r in enumerate(part):
+            hit = F.col(f"_m{j}").bitwiseAND(F.lit(1 << i)) != 0
+            aggs.append(F.count_if(hit).alias(f"_n_{r.category}"))
+            aggs.append(F.coalesce(F.sum(F.when(hit, price)), _zero()).alias(f"_s_{r.category}"))
     return flagged.groupBy(key).agg(*aggs)
 
 

@@ -17,7 +17,7 @@ from .. import session
 from ..operators import encoders as E
 from ..operators import trips as tr
 from ..sources.tables import Tables
-from .features import receipt_features_frame, trip_rows
+from .features import receipt_features_frame, trip_rows, saved_features
 
 SPEND_CAP = 200
 QUANTILE_CAPS = {
@@ -78,13 +78,13 @@ def fitted_quantile_caps(spark: SparkSession, data_dir: str, feats: DataFrame |
     """Quantile caps fitted on all trips, saved and reused for scoring."""
     from . import store
     fit = lambda: _quantile_capper().fit(
-        feats if feats is not None else session.materialize(receipt_features_frame(Tables(spark, data_dir))))
+        feats if feats is not None else saved_features(spark, data_dir))
     return store.stage(spark, data_dir, "quantile-caps", fit, E.CapModel.load)
 
 
 def quantile_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caps at interpolated quantiles (0.95 / 0.99) fitted on the trips, applied to each trip."""
-    feats = session.materialize(receipt_features_frame(Tables(spark, data_dir)))
+    feats = saved_features(spark, data_dir)
     model = fitted_quantile_caps(spark, data_dir, feats)
     caps = model.get_state()
     out = model.transform(feats)
@@ -127,7 +127,7 @@ def day_gap_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rare_label_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infrequent venues (< 5%) and category counts (< 4.7%) replaced by 'Rare'."""
-    feats = session.materialize(receipt_features_frame(Tables(spark, data_dir)))
+    feats = saved_features(spark, data_dir)
     stages = [E.RareLabelGrouper(inputCols=["venue"], outputCols=["venue__g"], tol=VENUE_RARE_TOL),
               E.RareLabelGrouper(inputCols=RARE_ONLY, outputCols=[f"{c}__g" for c in RARE_ONLY], tol=RARE_TOL)]
     model = Pipeline(stages=stages).fit(feats)
@@ -224,7 +224,7 @@ def fitted_chain_all_rows(spark: SparkSession, data_dir: str, feats: DataFrame)
 
 def fit_encoder_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits the encoder chain on all trips and returns each trip's 28 WoE features and label."""
-    feats = session.materialize(receipt_features_frame(Tables(spark, data_dir)))
+    feats = saved_features(spark, data_dir)
     model = fitted_chain_all_rows(spark, data_dir, feats)
     return model.transform(feats).select("receipt_id", LABEL, *CLASSIFIER_FEATURES)
 
@@ -232,7 +232,7 @@ def fit_encoder_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoder_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes every trip with a fitted chain and with the same chain saved and
     loaded back; both values side by side."""
-    feats = session.materialize(receipt_features_frame(Tables(spark, data_dir)))
+    feats = saved_features(spark, data_dir)
     model = encoder_chain().fit(feats)
     path = save_stage(spark, model, "encoder-chain")
     reloaded = PipelineModel.load(path)

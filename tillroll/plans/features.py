@@ -12,6 +12,7 @@ from ..functions import rules as R
 from ..operators import categories as cat
 from ..operators import trips as tr
 from ..sources.tables import Tables
+from . import store
 
 
 def trip_rows(t: Tables) -> DataFrame:
@@ -53,3 +54,9 @@ def receipt_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide per-trip feature table: the trip features and, per product category,
     count, weekly count, shares, spend and weekly spend."""
     return receipt_features_frame(Tables(spark, data_dir))
+
+
+def saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``receipt_features`` as a table that is written once for this data, for jobs that
+    read it in several passes."""
+    return store.table(spark, data_dir, "trip-features", lambda: receipt_features_frame(Tables(spark, data_dir)))

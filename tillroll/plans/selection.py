@@ -13,7 +13,7 @@ from .. import session
 from ..operators import encoders as E
 from ..operators import stats
 from ..sources.tables import Tables
-from .features import receipt_features_frame
+from .features import receipt_features_frame, saved_features
 from .reports import numeric_feature_columns
 
 IDS = ("household_id", "receipt_id")
@@ -26,7 +26,7 @@ PERCENTILES = (40, 30, 10)
 
 
 def _features(spark, data_dir) -> DataFrame:
-    return session.materialize(receipt_features_frame(Tables(spark, data_dir)))
+    return saved_features(spark, data_dir)
 
 
 def quasi_constant(df: DataFrame, cols: list[str], tol: float = QUASI_CONSTANT_TOL) -> DataFrame:

@@ -30,7 +30,7 @@ from ..operators import neighbours as N
 from ..operators import sampling as S
 from ..sources.tables import Tables
 from .encoding import CLASSIFIER_FEATURES, LABEL, encoder_chain
-from .features import receipt_features_frame
+from .features import receipt_features_frame, saved_features
 from .sampling import SPLIT_KEYS, SPLIT_SEED, TEST_SHARE
 from .selection import select_percentile
 
@@ -45,7 +45,7 @@ SPEND_TARGET = "total_price"
 
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide trip features with a repeatable household-week train/test side."""
-    feats = store.table(spark, data_dir, "trip-features", lambda: receipt_features_frame(Tables(spark, data_dir)))
+    feats = saved_features(spark, data_dir)
     return S.split_sides(feats, SPLIT_KEYS, TEST_SHARE, SPLIT_SEED)
 
 
@@ -487,6 +487,37 @@ def score_baskets(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return sinks.write_table(out, path, resume=False)
 
 
+def scoring_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every past trip scored as a planned basket on its day by the saved classifier, with the
+    28 features as they were known then; quality per side of the split is written beside it."""
+    from ..sources import sinks
+    from .baskets import replayed_trips
+    chain, gbt, _ = fitted_trip_classifier(spark, data_dir)
+    rows = S.split_sides(replayed_trips(Tables(spark, data_dir)), SPLIT_KEYS, TEST_SHARE, SPLIT_SEED)
+    # The chain encodes the features in place; these copies stay as they are.
+    rows = rows.withColumns({f"_own_{c}": F.col(c) for c in CLASSIFIER_FEATURES})
+    scored = gbt.predict(chain.transform(rows), ["receipt_id", "household_id", "side", *[f"_own_{c}" for c in CLASSIFIER_FEATURES], LABEL], "probability")
+    scored = scored.select("receipt_id", "household_id", "side", *[F.col(f"_own_{c}").alias(c) for c in CLASSIFIER_FEATURES], LABEL, "probability",
+                           M.apply_threshold(F.col("probability"), PRODUCTION_THRESHOLD).alias("prediction"))
+    folder = out_dir or session.new_work_dir(spark, "scoring-backtest")
+    table = sinks.write_table(scored, os.path.join(folder, "scores"), resume=False)
+    quality = M.rates(M.confusion_counts(table, ["side"], LABEL, "prediction"), ["side"]).join(M.roc_auc(table, ["side"], LABEL, "probability"), "side")
+    sinks.write_table(quality, os.path.join(folder, "quality"), resume=False)
+    return table
+
+
+def estimate_basket_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each planned shopping list will cost, in money, by the saved spend regressor and its scaler."""
+    from ..sources import sinks
+    from .baskets import wide_baskets
+    scaler, _, model = saved_spend_regressor(spark, data_dir)
+    rows = wide_baskets(Tables(spark, data_dir)).withColumn("_own_price", F.col("total_price"))
+    mean, sd = scaler.stats(SPEND_TARGET)
+    found = model.predict(scaler.transform(rows), ["basket_id", "household_id", "_own_price"], "_z")
+    out = found.select("basket_id", "household_id", F.col("_own_price").alias("total_price"), (F.col("_z") * sd + mean).alias("spend_estimate"))
+    return sinks.write_table(out, os.path.join(out_dir or session.new_work_dir(spark, "basket-spend"), "estimates"), resume=False)
+
+
 CLASS_LEAKS = ("nbr_trips_per_wk", LABEL)
 SPEND_LEAKS = (SPEND_TARGET, "total_exp_wk_perc")
 
