@@ -96,3 +96,28 @@ def test_smote_balances_and_interpolates(spark, planted):
             assert -1e-9 <= r["u"] <= 1 + 1e-9
             for c in COLS:
                 assert r[c] == pytest.approx(r[f"a_{c}"] + r["u"] * (r[f"b_{c}"] - r[f"a_{c}"]), abs=1e-9)
+
+
+@pytest.mark.parametrize("leaf,recall", [(20_000, 1.0), (400, 0.9)])
+def test_neighbours_of_many_vectors(spark, monkeypatch, leaf, recall):
+    monkeypatch.setattr(N, "LEAF_VECTORS", leaf)
+    monkeypatch.setattr(N, "QUERY_BLOCK", 500)
+    rng = np.random.default_rng(8)
+    # Points near a few planes, as encoded trips lie, rounded so that distances tie.
+    x = np.round(rng.normal(size=(3000, 3)) @ rng.normal(size=(3, 6)), 1)
+    df = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)], "receipt_id long, " + ", ".join(f"x{j} double" for j in range(6)))
+    got = {(r.query_id, r["rank"]): r.neighbour_id for r in N.nearest(df.filter("receipt_id % 5 = 0"), df, "receipt_id", [f"x{j}" for j in range(6)], k=5).collect()}
+    hits = total = 0
+    for q in range(0, 3000, 5):
+        d = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        order = [i for i in np.lexsort((np.arange(3000), np.round(d, 9))) if i != q][:5]
+        hits += sum(got[q, k + 1] in order for k in range(5))
+        total += 5
+    assert hits >= recall * 0.995 * total
+
+
+def test_nearer_neighbours_weigh_more(spark):
+    near = spark.createDataFrame([(1, 10, 1.0), (1, 11, 2.0), (2, 10, 0.0), (2, 12, 0.0), (2, 11, 3.0)], "query_id long, neighbour_id long, distance double")
+    spend = spark.createDataFrame([(10, 10.0), (11, 40.0), (12, 20.0)], "receipt_id long, y double")
+    got = {r.query_id: r.m for r in N.weighted_mean(near, spend, "receipt_id", "y", "m").collect()}
+    assert got == {1: 20.0, 2: 15.0}

@@ -364,6 +364,14 @@ def train_spend_regressor(spark: SparkSession, data_dir: str, folds: int = 10) -
     return out
 
 
+def knn_regressor(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Held-out spend as the mean of the k nearest training trips' spend, nearer trips weighing more."""
+    _, inputs, train, test = scaled_spend_sides(spark, data_dir)
+    near = N.nearest(test, train, "receipt_id", [f"z_{c}" for c in inputs], k=k, exclude_self=False)
+    found = N.weighted_mean(near, train.filter("target is not null"), "receipt_id", "target", "prediction").withColumnRenamed("query_id", "receipt_id")
+    return test.select("receipt_id", "target").join(found, "receipt_id", "left")
+
+
 def polynomial_regressor(spark: SparkSession, data_dir: str, grid=((1, 1e-5), (1, 1.0), (2, 1e-5), (2, 1.0),
                                                                       (3, 1.0))) -> DataFrame:
     """Ridge on polynomial products of the inputs up to degree three, chosen by 5-fold CV."""
