@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import boosting as B
+from tillroll.operators import together
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,7 @@ def test_trees_learn_what_no_single_column_shows(rows):
 def test_several_tasks_grow_the_same_trees(rows, monkeypatch):
     settings, columns = B.Settings(trees=5, depth=3), ["x0", "x1", "x2"]
     alone = B.fit(rows, columns, "spend", settings, binary=False)
-    monkeypatch.setattr(B, "TASK_ROWS", 1500)
+    monkeypatch.setattr(together, "TASK_ROWS", 1500)
     shared = B.fit(rows, columns, "spend", settings, binary=False)
     assert (alone.split == shared.split).all() and np.allclose(alone.value, shared.value)
 
@@ -48,3 +49,12 @@ def test_a_saved_model_predicts_the_same(spark, rows, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     x = np.random.default_rng(1).random((50, 2))
     assert (B.BoostedTrees.load(spark, str(tmp_path / "model")).margins(x) == model.margins(x)).all()
+
+
+def test_forests_average_their_trees(rows):
+    columns = [f"x{i}" for i in range(5)]
+    forest = B.fit(rows.filter("id % 4 > 0"), columns, "label", B.Settings(trees=40, depth=6, columns=3, forest=True), binary=True)
+    held = forest.predict(rows.filter("id % 4 = 0"), ["label"], "p").toPandas()
+    assert held.p.between(0, 1).all() and ((held.p > 0.5) == (held.label == 1)).mean() > 0.95
+    x = np.random.default_rng(1).random((20, 5))
+    assert np.allclose(list(forest.steps(x))[10], forest.first(10).margins(x))

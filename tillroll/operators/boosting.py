@@ -2,28 +2,25 @@
 
 Hundreds of deep trees would take thousands of Spark jobs, one or more a level.
 Here one job grows all of them: each task holds its share of the rows as bin
-numbers, a byte a value, and sums gradients per node, column and bin.  Tasks of a
-barrier stage add up these sums, whose size doesn't depend on the number of
-rows, and all choose the same splits.  If a task is lost, Spark runs the stage
-again.
+numbers, a byte a value, and sums gradients per node, column and bin.  The tasks
+add up these sums, whose size doesn't depend on the number of rows, and all choose
+the same splits.  Random forests are grown in the same way.
 """
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import BarrierTaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Rows that one task holds, until MAX_TASKS tasks are busy.
-TASK_ROWS, MAX_TASKS = 1_000_000, 32
+from .together import solve
+
 #: Ranges that a column is cut into: of equal row counts, but finer for the largest values.
-BINS = 32
+BINS = 64
 SHARES = [*(i / (BINS - 3) for i in range(1, BINS - 3)), 0.985, 0.995, 0.999]
 
 
@@ -31,7 +28,8 @@ SHARES = [*(i / (BINS - 3) for i in range(1, BINS - 3)), 0.985, 0.995, 0.999]
 class Settings:
     """How trees are grown.  ``l2`` shrinks leaves; a child needs ``child_weight``, the
     sum of second derivatives, and a split a gain of ``min_gain``.  ``columns`` is how many
-    columns, drawn anew for each node, a split may choose from (0: all)."""
+    columns, drawn anew for each node, a split may choose from (0: all).  A ``forest``'s trees
+    each fit a random draw of the rows, and their mean is the prediction."""
     trees: int = 500
     rate: float = 0.1
     depth: int = 6
@@ -39,6 +37,7 @@ class Settings:
     child_weight: float = 1.0
     min_gain: float = 0.0
     columns: int = 0
+    forest: bool = False
 
 
 @dataclass(frozen=True)
@@ -52,6 +51,7 @@ class BoostedTrees:
     threshold: np.ndarray
     value: np.ndarray
     gains: np.ndarray
+    averaged: bool = False
 
     @property
     def importances(self) -> np.ndarray:
@@ -63,9 +63,15 @@ class BoostedTrees:
         return replace(self, split=self.split[:trees], threshold=self.threshold[:trees], value=self.value[:trees])
 
     def margins(self, x: np.ndarray) -> np.ndarray:
-        """Summed leaf values of rows: the prediction, or the log-odds of label 1."""
+        """Summed leaf values of rows: the prediction, or the log-odds of label 1.  For a forest, their mean."""
+        *_, total = self.steps(x)
+        return total
+
+    def steps(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        """The margins after none, one, two and so on of the trees."""
         total, rows = np.full(len(x), self.base), np.arange(len(x))
-        for split, threshold, value in zip(self.split, self.threshold, self.value):
+        yield total
+        for t, (split, threshold, value) in enumerate(zip(self.split, self.threshold, self.value)):
             node = np.zeros(len(x), np.int64)
             while True:
                 column = split[node]
@@ -73,8 +79,8 @@ class BoostedTrees:
                 if not inner.any():
                     break
                 node = np.where(inner, 2 * node + 1 + (x[rows, column] > threshold[node]), node)
-            total += value[node]
-        return total
+            total = total + (value[node] - total) / (t + 1) if self.averaged else total + value[node]
+            yield total
 
     def predict(self, df: DataFrame, keep: list[str], name: str = "prediction") -> DataFrame:
         """The columns ``keep`` of ``df`` and the prediction, for labels the probability of 1."""
@@ -82,17 +88,32 @@ class BoostedTrees:
             for batch in batches:
                 x = np.column_stack([batch.column(len(keep) + i).to_numpy(zero_copy_only=False) for i in range(len(self.columns))])
                 y = self.margins(x)
-                y = 1 / (1 + np.exp(-y)) if self.binary else y
+                y = 1 / (1 + np.exp(-y)) if self.binary and not self.averaged else y
                 yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(y)], [*batch.schema.names[:len(keep)], name])
 
         rows = df.select(*keep, *[_number(c).alias(f"_x{i}") for i, c in enumerate(self.columns)])
         return rows.mapInArrow(run, df.select(*keep).withColumn(name, F.lit(0.0)).schema)
 
+    def scores_after(self, df: DataFrame, label: str, sizes: list[int]) -> list[tuple[float, float]]:
+        """Accuracy and mean squared error of the first trees alone, for each of some numbers of them."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+                y, cut = x[:, -1], 0.5 if self.averaged else 0.0
+                kept = [m for t, m in enumerate(self.steps(x[:, :-1])) if t in sizes]
+                yield pa.RecordBatch.from_arrays([pa.array(sizes, pa.int64()), pa.array([int(((m > cut) == (y > 0.5)).sum()) for m in kept]),
+                                                  pa.array([float(((m - y) ** 2).sum()) for m in kept]), pa.array([len(x)] * len(sizes))], ["size", "hits", "squares", "n"])
+
+        rows = df.select(*[_number(c).alias(f"_x{i}") for i, c in enumerate(self.columns)], F.col(label).cast("double").alias("_y")).filter("_y is not null")
+        sums = rows.mapInArrow(run, "size long, hits long, squares double, n long").groupBy("size").agg(F.sum("hits") / F.sum("n"), F.sum("squares") / F.sum("n"))
+        found = {r[0]: (r[1], r[2]) for r in sums.collect()}
+        return [found[s] for s in sizes]
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Writes the model as a table of one row."""
         shape = list(self.split.shape)
-        row = (self.columns, self.binary, self.base, shape, *(a.ravel().tolist() for a in (self.split, self.threshold, self.value, self.gains)))
-        spark.createDataFrame([row], "columns array<string>, binary boolean, base double, shape array<int>, split array<int>, threshold array<double>, value array<double>, gains array<double>") \
+        row = (self.columns, self.binary, self.base, shape, *(a.ravel().tolist() for a in (self.split, self.threshold, self.value, self.gains)), self.averaged)
+        spark.createDataFrame([row], "columns array<string>, binary boolean, base double, shape array<int>, split array<int>, threshold array<double>, value array<double>, gains array<double>, averaged boolean") \
              .coalesce(1).write.parquet(path)
 
     @staticmethod
@@ -100,7 +121,7 @@ class BoostedTrees:
         """The model that ``save`` wrote."""
         r = spark.read.parquet(path).first()
         split, threshold, value = (np.array(a).reshape(r.shape) for a in (r.split, r.threshold, r.value))
-        return BoostedTrees(r.columns, r.binary, r.base, split, threshold, value, np.array(r.gains))
+        return BoostedTrees(r.columns, r.binary, r.base, split, threshold, value, np.array(r.gains), r.averaged)
 
 
 def _number(column: str):
@@ -113,7 +134,10 @@ def _grow(bins: np.ndarray, y: np.ndarray, edges: list[np.ndarray], binary: bool
     slot = bins + np.arange(width) * BINS
     count, mean = total(np.array([n, y.sum()], float))
     mean = mean / max(count, 1)
-    base = float(np.log((mean + 1e-6) / (1 - mean + 1e-6))) if binary else float(mean)
+    rate, l2 = (1.0, 0.0) if s.forest else (s.rate, s.l2)
+    # Tasks draw their own rows, but all the same columns.
+    luck = np.random.default_rng([44, n, int(1e6 * y[:9].sum()) % 2**31])
+    base = 0.0 if s.forest else float(np.log((mean + 1e-6) / (1 - mean + 1e-6))) if binary else float(mean)
     # Whether a column has an edge, and so a split, at a bin.
     able = np.arange(BINS) < np.array([len(e) for e in edges])[:, None]
     nodes = 2 ** (s.depth + 1) - 1
@@ -122,6 +146,9 @@ def _grow(bins: np.ndarray, y: np.ndarray, edges: list[np.ndarray], binary: bool
     for t in range(s.trees):
         p = 1 / (1 + np.exp(-margin)) if binary else margin
         slopes = np.stack([p - y, p * (1 - p) if binary else np.ones(n)])
+        if s.forest:
+            drawn = luck.poisson(1.0, n)
+            slopes = np.stack([-drawn * y, drawn])
         node = np.zeros(n, np.int64)
         live, open_nodes = np.arange(n), np.zeros(1, np.int64)
         for level in range(s.depth + 1):
@@ -132,7 +159,7 @@ def _grow(bins: np.ndarray, y: np.ndarray, edges: list[np.ndarray], binary: bool
             own = number[node[live] - first]
             if level == s.depth:
                 g, h = total(np.stack([np.bincount(own, w[live], len(open_nodes)) for w in slopes]))
-                value[t, open_nodes] = -s.rate * g / (h + s.l2)
+                value[t, open_nodes] = -rate * g / np.maximum(h + l2, 1e-9)
                 break
             place = (own[:, None] * (width * BINS) + slot[live]).ravel()
             sums = total(np.stack([np.bincount(place, np.repeat(w[live], width), len(open_nodes) * width * BINS) for w in slopes]))
@@ -140,7 +167,7 @@ def _grow(bins: np.ndarray, y: np.ndarray, edges: list[np.ndarray], binary: bool
             left = np.cumsum(sums, axis=3)
             whole = left[:, :, :1, -1:]
             right = whole - left
-            worth = lambda part: part[0] ** 2 / (part[1] + s.l2)
+            worth = lambda part: part[0] ** 2 / np.maximum(part[1] + l2, 1e-9)
             gain = worth(left) + worth(right) - worth(whole)
             gain[~((left[1] >= s.child_weight) & (right[1] >= s.child_weight) & able)] = -1
             if s.columns:
@@ -149,7 +176,7 @@ def _grow(bins: np.ndarray, y: np.ndarray, edges: list[np.ndarray], binary: bool
             best = flat.argmax(axis=1)
             most = flat[np.arange(len(best)), best]
             parted = most / 2 > max(s.min_gain, 1e-9)
-            value[t, open_nodes] = np.where(parted, 0, -s.rate * whole[0, :, 0, 0] / (whole[1, :, 0, 0] + s.l2))
+            value[t, open_nodes] = np.where(parted, 0, -rate * whole[0, :, 0, 0] / np.maximum(whole[1, :, 0, 0] + l2, 1e-9))
             column, at = best // BINS, best % BINS
             np.add.at(gains, column[parted], most[parted])
             split[t, open_nodes[parted]] = column[parted]
@@ -160,7 +187,8 @@ def _grow(bins: np.ndarray, y: np.ndarray, edges: list[np.ndarray], binary: bool
             open_nodes = (2 * open_nodes[parted][:, None] + [1, 2]).ravel()
             if not len(open_nodes):
                 break
-        margin += value[t, node]
+        if not s.forest:
+            margin += value[t, node]
     return base, split, threshold, value, gains
 
 
@@ -170,30 +198,13 @@ def fit(df: DataFrame, columns: list[str], label: str, settings: Settings, binar
     rows = df.select(F.col(label).cast("double").alias("_y"), *[_number(c).alias(f"_x{i}") for i, c in enumerate(columns)]).filter("_y is not null")
     facts = rows.agg(F.count(F.lit(1)).alias("n"), *[F.percentile_approx(f"_x{i}", SHARES, 10_000).alias(f"e{i}") for i in range(len(columns))]).first()
     edges = [np.unique(facts[f"e{i}"] or []) for i in range(len(columns))]
-    tasks = int(min(MAX_TASKS, max(1, -(-facts["n"] // TASK_ROWS))))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        y, bins = [np.zeros(0)], [np.zeros((0, len(edges)), np.uint8)]
-        for batch in batches:
-            y.append(batch.column(0).to_numpy(zero_copy_only=False))
-            bins.append(np.column_stack([np.searchsorted(e, batch.column(i + 1).to_numpy(zero_copy_only=False)) for i, e in enumerate(edges)]).astype(np.uint8))
-        context = BarrierTaskContext.get() if tasks > 1 else None
-
-        def total(part: np.ndarray) -> np.ndarray:
-            if context is None:
-                return part
-            said = context.allGather(base64.b64encode(part.tobytes()).decode())
-            return sum(np.frombuffer(base64.b64decode(s)).reshape(part.shape) for s in said)
-
-        base, *trees, gains = _grow(np.concatenate(bins), np.concatenate(y), edges, binary, settings, total)
-        if context is None or context.partitionId() == 0:
-            yield pa.RecordBatch.from_pylist([{"base": base, "split": trees[0].ravel(), "threshold": trees[1].ravel(), "value": trees[2].ravel(), "gains": gains}])
-
-    found = rows.repartition(tasks).mapInArrow(run, "base double, split array<long>, threshold array<double>, value array<double>, gains array<double>", barrier=tasks > 1)
-    r = found.toArrow()
-    held = {c: r[c].combine_chunks().flatten().to_numpy() for c in ("split", "threshold", "value", "gains")}
-    trees = [held[c].reshape(settings.trees, -1) for c in ("split", "threshold", "value")]
-    return BoostedTrees(list(columns), binary, r["base"][0].as_py(), *trees, held["gains"])
+
+    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        values = (batch.column(i + 1).to_numpy(zero_copy_only=False) for i in range(len(edges)))
+        return np.column_stack([np.searchsorted(e, x) for e, x in zip(edges, values)]).astype(np.uint8), batch.column(0).to_numpy(zero_copy_only=False)
+
+    found = solve(rows, facts["n"], read, lambda bins, y, total: _grow(bins, y, edges, binary, settings, total))
+    return BoostedTrees(list(columns), binary, *found, settings.forest)
 
 
 @dataclass(frozen=True)

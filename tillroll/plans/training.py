@@ -13,7 +13,7 @@ import json
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import astuple, replace
+from dataclasses import astuple, dataclass, replace
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -28,6 +28,7 @@ from ..operators import metrics as M
 from ..operators import models as ML
 from ..operators import neighbours as N
 from ..operators import sampling as S
+from ..operators import searches as X
 from ..sources.tables import Tables
 from .encoding import CLASSIFIER_FEATURES, LABEL, encoder_chain
 from .features import receipt_features_frame, saved_features
@@ -188,64 +189,95 @@ def _accuracy(df: DataFrame) -> float:
     return df.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0]
 
 
-def _classifier_rows(spark, data_dir):
-    _, train, test = encoded_sides(spark, data_dir)
-    return ML.assemble(train, CLASSIFIER_FEATURES), ML.assemble(test, CLASSIFIER_FEATURES)
+FOLDS = 5
+LOGISTIC_GRID = [(p, 10.0 ** e) for p in ("l1", "l2", "elasticnet") for e in range(-4, 5)]
+FOREST_GRID = list(range(100, 1300, 100))
+SMOOTHINGS = [10.0 ** (-9 * i / 99) for i in range(100)]
+SVM_GRID = [(d, c) for d in (1, 2, 3) for c in (0.1, 1.0, 10.0, 100.0, 1000.0)]
+LASSO_SHARE = {"l2": 0.0, "l1": 1.0, "elasticnet": 0.5}
+
+
+@dataclass(frozen=True)
+class Found:
+    """The setting that a search chose, its mean score over the folds, and its model of all rows."""
+    params: tuple
+    score: float
+    model: object
+
+
+def _best(settings: list, scores: list[float], models: list) -> Found:
+    i = max(range(len(scores)), key=scores.__getitem__)
+    return Found(settings[i], scores[i], models[i])
+
+
+def search_logistic(train: DataFrame, grid=LOGISTIC_GRID) -> Found:
+    """The most accurate penalty and inverse strength C, over household-week folds."""
+    n = train.count()
+    penalties = [X.Penalty(p, 1 / (c * n), LASSO_SHARE[p]) for p, c in grid]
+    return _best(grid, *X.search_margins(train, CLASSIFIER_FEATURES, LABEL, S.fold_of(SPLIT_KEYS, FOLDS), FOLDS, penalties))
+
+
+def search_svm(train: DataFrame, grid=SVM_GRID) -> Found:
+    """The most accurate degree and inverse strength C of a support vector classifier."""
+    n, found = train.count(), []
+    for degree in sorted({d for d, _ in grid}):
+        own = [(d, c) for d, c in grid if d == degree]
+        found.append(_best(own, *X.search_margins(train, CLASSIFIER_FEATURES, LABEL, S.fold_of(SPLIT_KEYS, FOLDS), FOLDS, [X.Penalty("l2", 1 / (c * n)) for _, c in own],
+                                                  "hinge", degree, passes=300 if degree == 1 else 40)))
+    return max(found, key=lambda f: f.score)
 
 
-def _classifier_output(model, test: DataFrame, score=None) -> DataFrame:
-    out = model.transform(test)
-    prob = score if score is not None else ML.positive_probability()
-    return out.select("receipt_id", F.col(LABEL).cast("int").alias(LABEL), prob.alias("probability")) \
-              .withColumn("prediction", M.apply_threshold(F.col("probability"), 0.5))
+def search_bayes(train: DataFrame, smoothings=SMOOTHINGS) -> Found:
+    """The most accurate variance smoothing of Gaussian naive Bayes."""
+    return _best([(s,) for s in smoothings], *X.search_bayes(train, CLASSIFIER_FEATURES, LABEL, S.fold_of(SPLIT_KEYS, FOLDS), FOLDS, smoothings))
 
 
-# Full search spaces, and the smaller defaults the jobs use (grids are arguments).
-LOGISTIC_FULL_GRID = [(p, 10.0 ** e) for p in ("l1", "l2", "elasticnet") for e in range(-4, 5)]
-LOGISTIC_GRID = [("l2", 1e-4), ("l2", 1.0), ("l1", 1.0), ("elasticnet", 1e4)]
-FOREST_FULL_GRID = list(range(100, 1300, 100))
-FOREST_GRID = [100, 300]
-SVM_FULL_GRID = [(d, c) for d in (1, 2, 3) for c in (0.1, 1.0, 10.0, 100.0, 1000.0)]
-SVM_GRID = [(1, 0.1), (1, 10.0), (2, 1.0)]
+def search_forest(train: DataFrame, columns: list[str], label: str, sizes: list[int], binary: bool) -> Found:
+    """The best number of trees.  One forest a fold answers for all sizes, as a smaller one is its beginning."""
+    settings = B.Settings(trees=max(sizes), depth=8, columns=max(1, round(len(columns) ** 0.5 if binary else len(columns) / 3)), forest=True)
+    rows = train.withColumn("_fold", S.fold_of(SPLIT_KEYS, FOLDS)).persist()
+
+    def one(fold: int) -> list[float]:
+        model = B.fit(rows.filter(F.col("_fold") != fold), columns, label, settings, binary)
+        return [hits if binary else -error for hits, error in model.scores_after(rows.filter(F.col("_fold") == fold), label, sizes)]
+
+    with ThreadPoolExecutor(FOLD_PARALLELISM) as pool:
+        whole = pool.submit(B.fit, rows, columns, label, settings, binary)
+        scores = [sum(s) / FOLDS for s in zip(*pool.map(one, range(FOLDS)))]
+        whole = whole.result()
+    rows.unpersist()
+    return _best([(s,) for s in sizes], scores, [whole.first(s) for s in sizes])
+
+
+def _searched_classifier(spark: SparkSession, data_dir: str, search) -> DataFrame:
+    _, train, test = encoded_sides(spark, data_dir)
+    return _answers(search(train).model, test)
+
+
+def _answers(model, test: DataFrame) -> DataFrame:
+    rows = test.withColumn(LABEL, F.col(LABEL).cast("int"))
+    scored = model.predict(rows, ["receipt_id", LABEL], "probability", *([] if isinstance(model, B.BoostedTrees) else [True]))
+    return scored.withColumn("prediction", M.apply_threshold(F.col("probability"), 0.5))
 
 
 def logistic_classifier(spark: SparkSession, data_dir: str, grid=LOGISTIC_GRID) -> DataFrame:
     """Logistic regression with L1, L2 or elastic-net penalty, C chosen by 5-fold CV."""
-    train, test = _classifier_rows(spark, data_dir)
-    n = train.count()
-    ests = [((p, c), ML.logistic_classifier(LABEL, c, p, n)) for p, c in grid]
-    _, _, model = _cv_fit(ests, train, metric=_accuracy)
-    return _classifier_output(model, test)
+    return _searched_classifier(spark, data_dir, lambda train: search_logistic(train, grid))
 
 
 def forest_classifier(spark: SparkSession, data_dir: str, grid=FOREST_GRID) -> DataFrame:
     """Random forest, number of trees chosen by 5-fold CV."""
-    train, test = _classifier_rows(spark, data_dir)
-    _, _, model = _cv_fit([((t,), ML.forest_classifier(LABEL, t)) for t in grid], train, metric=_accuracy)
-    return _classifier_output(model, test)
+    return _searched_classifier(spark, data_dir, lambda train: search_forest(train, CLASSIFIER_FEATURES, LABEL, grid, binary=True))
 
 
-def bayes_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaussian naive Bayes."""
-    train, test = _classifier_rows(spark, data_dir)
-    return _classifier_output(ML.bayes_classifier(LABEL).fit(train), test)
+def bayes_classifier(spark: SparkSession, data_dir: str, smoothings=SMOOTHINGS) -> DataFrame:
+    """Gaussian naive Bayes, variance smoothing chosen by 5-fold CV."""
+    return _searched_classifier(spark, data_dir, lambda train: search_bayes(train, smoothings))
 
 
 def svm_classifier(spark: SparkSession, data_dir: str, grid=SVM_GRID) -> DataFrame:
-    """Linear SVM on the inputs or their polynomial expansion, chosen by 5-fold CV."""
-    from pyspark.ml import Pipeline
-    train, test = _classifier_rows(spark, data_dir)
-    n = train.count()
-    ests = []
-    for degree, c in grid:
-        svc = ML.svm_classifier(LABEL, c, n)
-        if degree > 1:
-            svc = svc.setFeaturesCol("poly")
-            ests.append(((degree, c), Pipeline(stages=[ML.polynomial(degree), svc])))
-        else:
-            ests.append(((degree, c), svc))
-    _, _, model = _cv_fit(ests, train, metric=_accuracy)
-    return _classifier_output(model, test, ML.margin_score())
+    """Support vector classifier on the inputs or their products up to degree three, chosen by 5-fold CV."""
+    return _searched_classifier(spark, data_dir, lambda train: search_svm(train, grid))
 
 
 def knn_predict(spark: SparkSession, data_dir: str, k: int = 5, p: int = 2) -> DataFrame:
@@ -300,25 +332,35 @@ def _regressor_job(spark, data_dir, grid):
     return _money(scaler, model.transform(test))
 
 
-LINEAR_FULL_GRID = ([("none", 0.0, 0.0)] + [("ridge", 10.0 ** e, 0.0) for e in range(-5, 3)]
-                    + [("lasso", a, 1.0) for a in (0.02, 0.025, 0.03)]
-                    + [("elasticnet", 10.0 ** e, r) for e in range(-5, 3) for r in (0.05, 0.3, 0.6)]
-                    + [("huber", 0.0, 0.0)])
-LINEAR_GRID = [("none", 0.0, 0.0), ("ridge", 1.0, 0.0), ("lasso", 0.02, 1.0), ("huber", 0.0, 0.0)]
+LINEAR_GRID = ([("none", 0.0, 0.0)] + [("ridge", 10.0 ** e, 0.0) for e in range(-5, 3)]
+               + [("lasso", a, 1.0) for a in (0.02, 0.024, 0.025, 0.03)]
+               + [("elasticnet", 10.0 ** e, r) for e in range(-5, 3) for r in (0.05, 0.1, 0.15, 0.25, 0.5, 0.6)])
 
 
-def linear_regressor(spark: SparkSession, data_dir: str, grid=LINEAR_GRID) -> DataFrame:
-    """Least squares, ridge, lasso, elastic net or Huber loss, chosen by 5-fold CV."""
-    def settings(n):
-        return [((name, a, r), ML.ridge_regressor("y", a, n) if name == "ridge" else
-                 ML.linear_regressor("y", a, r, "huber" if name == "huber" else "squaredError")) for name, a, r in grid]
+def search_linear(train: DataFrame, inputs: list[str], grid=LINEAR_GRID) -> Found:
+    """The penalty with the least squared error over household-week folds; the score is its negative."""
+    n = train.count()
+    penalties = [X.Penalty(name, a / n if name == "ridge" else a, share) for name, a, share in grid]
+    errors, models = X.search_squares(train, [f"z_{c}" for c in inputs], "y", S.fold_of(SPLIT_KEYS, FOLDS), FOLDS, penalties)
+    return _best(grid, [-e for e in errors], models)
 
-    return _regressor_job(spark, data_dir, settings)
+
+def linear_regressor(spark: SparkSession, data_dir: str, grid=LINEAR_GRID, huber: bool = True) -> DataFrame:
+    """Least squares, ridge, lasso, elastic net or Huber loss, chosen by 5-fold CV."""
+    scaler, inputs, train, test = scaled_spend_sides(spark, data_dir)
+    found = search_linear(train, inputs, grid)
+    if huber:
+        _, score, model = _cv_fit([(("huber",), ML.linear_regressor("y", 0.0, 0.0, "huber"))], train, metric=_neg_mse)
+        if score > found.score:
+            return _money(scaler, model.transform(test))
+    return _money(scaler, found.model.predict(test, ["receipt_id", "target"], "prediction", False))
 
 
-def forest_regressor(spark: SparkSession, data_dir: str, grid=(100, 300)) -> DataFrame:
+def forest_regressor(spark: SparkSession, data_dir: str, grid=(100, 300, 600)) -> DataFrame:
     """Random forest regression (variance splits), trees chosen by 5-fold CV."""
-    return _regressor_job(spark, data_dir, lambda n: [((t,), ML.forest_regressor("y", t)) for t in grid])
+    scaler, inputs, train, test = scaled_spend_sides(spark, data_dir)
+    found = search_forest(train, [f"z_{c}" for c in inputs], "y", list(grid), binary=False)
+    return _money(scaler, found.model.predict(test, ["receipt_id", "target"]))
 
 
 def _boosted(inputs: list[str], settings: B.Settings) -> B.Booster:
@@ -615,57 +657,64 @@ class _AdaBoost:
         return adaboost_predict(self.trees, df)
 
 
-def classifier_grids(n_rows: int) -> dict:
-    """Default classifier search space: a few settings per family (grids are arguments)."""
+def classifier_searches() -> dict:
+    """Per family, a search over the encoded training trips, of its whole grid or of the settings
+    named here, so that a scheduled run stays short."""
     return {
-        "logistic": [(("l2", c), ML.logistic_classifier(LABEL, c, "l2", n_rows)) for c in (1e-2, 1e2)],
-        "forest": [((100,), ML.forest_classifier(LABEL, 100))],
-        "nearest_neighbours": [((5,), _NeighbourVote(LABEL, k=5))],
-        "naive_bayes": [((), ML.bayes_classifier(LABEL))],
-        "support_vector": [((c,), ML.svm_classifier(LABEL, c, n_rows)) for c in (0.1, 10.0)],
-        "boosted_trees": [((100, 0.1, 4), B.Booster(CLASSIFIER_FEATURES, LABEL, B.Settings(trees=100, rate=0.1, depth=4), binary=True))],
+        "logistic": search_logistic,
+        "forest": lambda train: search_forest(train, CLASSIFIER_FEATURES, LABEL, [100, 200, 300], binary=True),
+        "naive_bayes": search_bayes,
+        "support_vector": lambda train: search_svm(train, [g for g in SVM_GRID if g[0] < 3]),
+        "nearest_neighbours": lambda train: _cv_found([((5,), _NeighbourVote(LABEL, k=5))], ML.assemble(train, CLASSIFIER_FEATURES), _accuracy),
+        "boosted_trees": lambda train: _cv_found([((100, 0.1, d), B.Booster(CLASSIFIER_FEATURES, LABEL, B.Settings(trees=100, rate=0.1, depth=d), binary=True)) for d in (4, 6)], train, _accuracy),
     }
 
 
-def regressor_grids(n_rows: int, inputs: list[str]) -> dict:
+def regressor_searches(inputs: list[str]) -> dict:
+    """Per family, a search over the scaled training trips."""
     from pyspark.ml import Pipeline
+    columns = [f"z_{c}" for c in inputs]
+    linear = lambda kind: lambda train: search_linear(train, inputs, [g for g in LINEAR_GRID if g[0] == kind])
     return {
-        "linear": [((), ML.linear_regressor("y"))],
-        "ridge": [((a,), ML.ridge_regressor("y", a, n_rows)) for a in (1e-3, 1.0)],
-        "lasso": [((a,), ML.linear_regressor("y", a, 1.0)) for a in (0.02, 0.03)],
-        "elastic_net": [((a, 0.3), ML.linear_regressor("y", a, 0.3)) for a in (1e-3, 1e-1)],
-        "forest": [((100,), ML.forest_regressor("y", 100))],
-        "gradient_boosting": [((100, 0.1, 3), _boosted(inputs, B.Settings(trees=100, depth=3)))],
-        "adaptive_boosting": [((10, 0.5, "linear"), _AdaBoost(10, 0.5, "linear"))],
-        "nearest_neighbours": [((5,), _NeighbourVote("y", k=5))],
-        "polynomial_ridge": [((2, 1.0), Pipeline(stages=[ML.polynomial(2),
-                                                         ML.ridge_regressor("y", 1.0, n_rows, features="poly")]))],
-        "boosted_trees": [((100, 0.1, 4), _boosted(inputs, B.Settings(trees=100, depth=4)))],
+        "linear": linear("none"), "ridge": linear("ridge"), "lasso": linear("lasso"), "elastic_net": linear("elasticnet"),
+        "forest": lambda train: search_forest(train, columns, "y", [100, 200, 300], binary=False),
+        "gradient_boosting": lambda train: _cv_found([((100, r, 3), _boosted(inputs, B.Settings(trees=100, rate=r, depth=3))) for r in (0.1, 0.25)], train, _neg_mse),
+        "adaptive_boosting": lambda train: _cv_found([((10, 0.5, "linear"), _AdaBoost(10, 0.5, "linear"))], train, _neg_mse),
+        "nearest_neighbours": lambda train: _cv_found([((5,), _NeighbourVote("y", k=5))], train, _neg_mse),
+        "polynomial_ridge": lambda train: _cv_found([((2, 1.0), Pipeline(stages=[ML.polynomial(2), ML.ridge_regressor("y", 1.0, train.count(), features="poly")]))], train, _neg_mse),
+        "boosted_trees": lambda train: _cv_found([((100, 0.1, d), _boosted(inputs, B.Settings(trees=100, depth=d))) for d in (4, 6)], train, _neg_mse),
     }
 
 
-def grid_search_leaderboard(spark: SparkSession, data_dir: str, folds: int = 5, class_grids=None,
-                            spend_grids=None) -> DataFrame:
+def _cv_found(grid: list, train: DataFrame, metric) -> Found:
+    return Found(*_cv_fit(grid, train, FOLDS, metric))
+
+
+def _test_accuracy(model, test: DataFrame) -> float:
+    return _accuracy(_answers(model, test) if hasattr(model, "predict") and hasattr(model, "margins") else model.transform(ML.assemble(test, CLASSIFIER_FEATURES)))
+
+
+def _test_error(model, test: DataFrame) -> float:
+    if isinstance(model, X.LinearModel):
+        return -_neg_mse(model.predict(test, ["y"], "prediction", False))
+    return -_neg_mse(model.predict(test, ["y"]) if isinstance(model, B.BoostedTrees) else model.transform(test))
+
+
+def grid_search_leaderboard(spark: SparkSession, data_dir: str, class_searches=None, spend_searches=None) -> DataFrame:
     """Per task and model family: best setting by 5-fold CV, its CV and test scores, and seconds.
 
-    ``class_grids`` / ``spend_grids`` map a family to [(params, estimator)]; the defaults are small
-    so a scheduled run stays short.
+    The searches map a family to a function of the training trips that returns what it found.
     """
     rows = []
-    train, test = _classifier_rows(spark, data_dir)
-    train = train.persist()
-    n = train.count()
-    for family, grid in (class_grids or classifier_grids(n)).items():
-        t0 = time.time()
-        params, cv, model = _cv_fit(grid, train, folds, _accuracy)
-        rows.append(("classification", family, json.dumps(params), cv, _accuracy(model.transform(test)),
-                     time.time() - t0))
-    train.unpersist()
-    _, inputs, rtrain, rtest = scaled_spend_sides(spark, data_dir)
-    for family, grid in (spend_grids or regressor_grids(rtrain.count(), inputs)).items():
-        t0 = time.time()
-        params, cv, model = _cv_fit(grid, rtrain, folds, _neg_mse)
-        rows.append(("regression", family, json.dumps(params), -cv, -_neg_mse(model.transform(rtest)),
-                     time.time() - t0))
+    _, train, test = encoded_sides(spark, data_dir)
+    for family, search in (class_searches or classifier_searches()).items():
+        began = time.time()
+        found = search(train)
+        rows.append(("classification", family, json.dumps(found.params), found.score, _test_accuracy(found.model, test), time.time() - began))
+    _, inputs, train, test = scaled_spend_sides(spark, data_dir)
+    for family, search in (spend_searches or regressor_searches(inputs)).items():
+        began = time.time()
+        found = search(train)
+        rows.append(("regression", family, json.dumps(found.params), -found.score, _test_error(found.model, test), time.time() - began))
     return spark.createDataFrame(rows, "task string, family string, best_params string, cv_score double, "
                                        "test_score double, seconds double")
