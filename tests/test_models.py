@@ -110,8 +110,9 @@ def test_neighbours_of_many_vectors(spark, monkeypatch, leaf, recall):
     hits = total = 0
     for q in range(0, 3000, 5):
         d = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
-        order = [i for i in np.lexsort((np.arange(3000), np.round(d, 9))) if i != q][:5]
-        hits += sum(got[q, k + 1] in order for k in range(5))
+        # Several rows may lie at one distance, up to rounding, so distances are compared.
+        exact = np.sort(np.delete(d, q))[:5]
+        hits += sum(got[q, k + 1] != q and abs(d[got[q, k + 1]] - exact[k]) < 1e-9 for k in range(5))
         total += 5
     assert hits >= recall * 0.995 * total
 
