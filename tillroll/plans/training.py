@@ -31,7 +31,7 @@ from ..operators import sampling as S
 from ..operators import searches as X
 from ..sources.tables import Tables
 from .encoding import CLASSIFIER_FEATURES, LABEL, encoder_chain
-from .features import receipt_features_frame, saved_features
+from .features import saved_features
 from .sampling import SPLIT_KEYS, SPLIT_SEED, TEST_SHARE
 from .selection import select_percentile
 
@@ -599,18 +599,25 @@ def fitted_class_and_spend(spark: SparkSession, data_dir: str, trees: int = 100)
     return scaler, class_in, spend_in, clf, reg
 
 
+def with_class_and_spend(models: tuple, rows: DataFrame) -> DataFrame:
+    """``rows`` with their predicted trip class, scaled spend and spend in money.
+
+    ``models`` are those of ``fitted_class_and_spend``; ``rows`` have the columns of the wide trip table.
+    """
+    scaler, class_in, spend_in, clf, reg = models
+    c = clf.transform(ML.assemble(scaler.transform(rows), [f"z_{x}" for x in class_in])).select(
+        *rows.columns, F.col("prediction").cast("int").alias("classifier"), *[f"z_{x}" for x in spend_in])
+    r = reg.transform(ML.assemble(c, [f"z_{x}" for x in spend_in]))
+    mean, sd = scaler.stats(SPEND_TARGET)
+    return r.select(*rows.columns, "classifier", F.col("prediction").alias("regressor"),
+                    (F.col("prediction") * F.lit(sd) + F.lit(mean)).alias("regressor_transform"))
+
+
 def score_class_and_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every trip scored by the saved forest classifier and spend regressor, with spend in money."""
     from ..sources import sinks
-    scaler, class_in, spend_in, clf, reg = fitted_class_and_spend(spark, data_dir)
-    feats = receipt_features_frame(Tables(spark, data_dir))
-    z = scaler.transform(feats)
-    c = clf.transform(ML.assemble(z, [f"z_{x}" for x in class_in])).select(
-        "receipt_id", F.col("prediction").cast("int").alias("classifier"), *[f"z_{x}" for x in spend_in])
-    r = reg.transform(ML.assemble(c, [f"z_{x}" for x in spend_in]))
-    mean, sd = scaler.stats(SPEND_TARGET)
-    out = r.select("receipt_id", "classifier", F.col("prediction").alias("regressor"),
-                   (F.col("prediction") * F.lit(sd) + F.lit(mean)).alias("regressor_transform"))
+    scored = with_class_and_spend(fitted_class_and_spend(spark, data_dir), saved_features(spark, data_dir))
+    out = scored.select("receipt_id", "classifier", "regressor", "regressor_transform")
     path = os.path.join(out_dir or session.new_work_dir(spark, "class-and-spend"), "scores")
     return sinks.write_table(out, path, resume=False)
 
