@@ -6,11 +6,15 @@ returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import session
 from ..functions import rules as R
 from ..operators import categories as cat
 from ..operators import trips as tr
+from ..sources import sinks
 from ..sources.tables import Tables
 from . import store
 
@@ -27,6 +31,15 @@ def receipt_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_rows(Tables(spark, data_dir))
 
 
+def trip_features_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The labelled trip features as CSV files for modelling tools, returned as read back from
+    them.  Every run writes to a folder of its own, or into the new folder ``out_dir``."""
+    rows = trip_rows(Tables(spark, data_dir))
+    path = os.path.join(out_dir or session.new_work_dir(spark, "trip-features-csv"), "trips")
+    sinks.write_csv(rows, path)
+    return sinks.read_csv(spark, path, rows.schema)
+
+
 def _category_frame(t: Tables, rules: list[R.Rule]) -> DataFrame:
     base = tr.trip_base(t.receipts, t.payments, t.venue_details)
     totals = cat.receipt_line_totals(t.receipt_items, rules, line_id="item_id")

@@ -78,19 +78,24 @@ def write_table(df: DataFrame, path: str, resume: bool = True, partition_by=None
     return spark.read.parquet(path)
 
 
-# Text is written and read exactly: no trimming of blanks, nulls kept apart from empty text.
+# Text is written and read exactly: no trimming of blanks, nulls kept apart from empty text,
+# quotes doubled, backslashes plain, line breaks inside quotes.
 _CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
-                "nullValue": "", "emptyValue": '""'}
+                "nullValue": "", "emptyValue": '""', "escape": '"', "lineSep": "\n"}
+# While reading, an absent value stands as these two control characters, since "" is empty text.
+_CSV_ABSENT = {"nullValue": "\x01\x02", "emptyValue": ""}
+#: Values may hold line breaks, so one task reads a file from start to end; this bounds its work.
+CSV_FILE_ROWS = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header line, for hand-off to other tools, into a new folder."""
-    df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**_CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """CSV with a header line, read with a declared schema."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**_CSV_OPTIONS | _CSV_ABSENT, multiLine=True).csv(path)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict, partition_column=None,
