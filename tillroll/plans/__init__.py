@@ -14,7 +14,7 @@ _HERE = Path(__file__).parent
 def check_sql(name: str) -> str:
     """The DuckDB check query for job ``name``, over tables registered as views."""
     text = (_HERE / f"{name}.sql").read_text()
-    for part in ("trips_common", "wide_common"):
+    for part in ("shopping_common", "trips_common", "wide_common"):
         common = (_HERE / f"{part}.sql").read_text()
         common = "\n".join(l for l in common.splitlines() if not l.startswith("--"))
         text = text.replace("{" + part + "}", common)
