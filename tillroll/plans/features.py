@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import session
 from ..functions import rules as R
@@ -40,6 +41,55 @@ def trip_features_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sinks.read_csv(spark, path, rows.schema)
 
 
+#: Loads before this moment are in the saved trip table that a refresh starts from.
+LAST_LOAD = "2022-07-01T00:00:00Z"
+
+
+def trip_changes(saved: DataFrame, t: Tables, since: str) -> DataFrame:
+    """Rows that differ between the ``saved`` trip table, made from what was loaded before ``since``,
+    and the trip features of all rows, with the ``action`` that brings each up to date.
+
+    A trip's features depend on its household's trips alone, so only households with a newly
+    loaded receipt or payment are worked out again.
+    """
+    new = ~F.coalesce(F.col("date_added") < F.lit(since).cast("timestamp"), F.lit(False))
+    loaded = t.receipts.filter(new).select("receipt_id").union(t.payments.filter(new).select("receipt_id")).distinct()
+    touched = t.receipts.join(loaded, "receipt_id", "left_semi").select("household_id").distinct()
+    mine = lambda df: df.join(touched.withColumnRenamed("household_id", "_h"), F.col("household_id").eqNullSafe(F.col("_h")), "left_semi")
+    # All versions of a receipt are needed, also those under another household.
+    receipts = t.receipts.join(mine(t.receipts).select("receipt_id").distinct(), "receipt_id", "left_semi")
+    now = mine(tr.trip_features(tr.trip_base(receipts, t.payments, t.venue_details)).select(*tr.TRIP_FEATURE_COLUMNS))
+    columns = ["household_id", *[c for c in tr.TRIP_FEATURE_COLUMNS if c not in ("household_id", "receipt_id")]]
+    row = F.struct(*columns)
+    both = mine(saved).select("receipt_id", row.alias("_old")).join(now.select("receipt_id", row.alias("_new")), "receipt_id", "full")
+    action = F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete").otherwise("update")
+    return both.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select("receipt_id", action.alias("action"), *[F.col(f"_new.{c}").alias(c) for c in columns])
+
+
+def with_changes(saved: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``saved`` trip table with ``changes`` applied; applying them again changes nothing."""
+    kept = saved.join(changes.select("receipt_id"), "receipt_id", "left_anti")
+    return kept.select(*saved.columns).unionByName(changes.filter("action != 'delete'").select(*saved.columns))
+
+
+def refresh_trip_features(spark: SparkSession, data_dir: str, since: str = LAST_LOAD, out_dir: str | None = None) -> DataFrame:
+    """Brings the saved trip table up to date with all that was loaded from ``since`` on, and
+    returns what changed.
+
+    The folder ``out_dir`` gets the tables ``saved`` (if it isn't there yet), ``changes`` and
+    ``refreshed``.  Each is committed whole and made from those before it, so a run that
+    was stopped goes on at the first table that is missing.
+    """
+    t = Tables(spark, data_dir)
+    folder = out_dir or store.model_dir(spark, data_dir, "trip-refresh", since)
+    written = lambda name, build: sinks.write_table_once(spark, os.path.join(folder, name), build)
+    before = lambda df: df.filter(F.col("date_added") < F.lit(since).cast("timestamp"))
+    saved = written("saved", lambda: tr.trip_features(tr.trip_base(before(t.receipts), before(t.payments), t.venue_details)).select(*tr.TRIP_FEATURE_COLUMNS))
+    changes = written("changes", lambda: trip_changes(saved, t, since))
+    written("refreshed", lambda: with_changes(saved, changes))
+    return changes
+
+
 def _category_frame(t: Tables, rules: list[R.Rule]) -> DataFrame:
     base = tr.trip_base(t.receipts, t.payments, t.venue_details)
     totals = cat.receipt_line_totals(t.receipt_items, rules, line_id="item_id")

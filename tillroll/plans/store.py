@@ -55,6 +55,4 @@ def stage(spark: SparkSession, data_dir: str, name: str, fit, load, extra=None):
 
 def table(spark: SparkSession, data_dir: str, name: str, build, extra=None) -> DataFrame:
     """A derived table: read if written for this data, else built and written."""
-    path = model_dir(spark, data_dir, name, extra)
-    folder, done = sinks.table_at(spark, path)
-    return spark.read.parquet(folder) if done else sinks.write_table(build(), path)
+    return sinks.write_table_once(spark, model_dir(spark, data_dir, name, extra), build)

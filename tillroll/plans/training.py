@@ -537,6 +537,17 @@ def score_baskets(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return sinks.write_table(out, path, resume=False)
 
 
+def explain_basket_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the 28 features adds to a planned basket's log-odds of a week with fewer than
+    5 trips, against the most common encoded values of the training trips; nothing is fitted."""
+    from ..operators import explain
+    from .baskets import basket_features_frame
+    chain, gbt, _ = fitted_trip_classifier(spark, data_dir)
+    _, train, _ = encoded_sides(spark, data_dir)
+    baskets = chain.transform(basket_features_frame(Tables(spark, data_dir)))
+    return explain.explained(gbt, baskets, "basket_id", explain.typical_values(train, CLASSIFIER_FEATURES))
+
+
 def scoring_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every past trip scored as a planned basket on its day by the saved classifier, with the
     28 features as they were known then; quality per side of the split is written beside it."""

@@ -78,6 +78,12 @@ def write_table(df: DataFrame, path: str, resume: bool = True, partition_by=None
     return spark.read.parquet(path)
 
 
+def write_table_once(spark: SparkSession, path: str, build) -> DataFrame:
+    """The table at ``path``: read if it was committed, else written from ``build()``."""
+    folder, done = table_at(spark, path)
+    return spark.read.parquet(folder) if done else write_table(build(), path)
+
+
 # Text is written and read exactly: no trimming of blanks, nulls kept apart from empty text,
 # quotes doubled, backslashes plain, line breaks inside quotes.
 _CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
