@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillroll.llm import piece_tokens, token_files
-from tillroll.llm.token_coder import decode_block, encode_block
+from tillroll.llm.token_coder import _Contexts, decode_block, encode_block
 from tillroll.session import new_work_dir
 
 from .rows import corpus, prose, table
@@ -29,6 +29,26 @@ def test_coder_round_trip(ids, vocabulary):
     assert decode_block(encode_block(np.array(ids, np.uint32), vocabulary)).tolist() == ids
 
 
+def test_predictions_are_mixed():
+    """Made-up ids in a loop: an id's share is the sum of what the three predictions give it."""
+    known, loop = _Contexts(40), np.tile([5, 9, 5, 7], 200)
+    for i in range(0, 700, 50):
+        known.learn(loop[i:i + 50], loop[i + 1:i + 51], loop[i + 2:i + 52])
+    every, at = np.arange(40), lambda v: np.full(40, v)
+    for two, one in ((7, 9), (9, 9), (0, 39)):
+        seen = (at(two), at(one), at(known.look(np.array([9]), np.array([5]))[2][0]))
+        start, *parts = known.shares(every, *seen)
+        size = sum(parts)
+        assert (start == np.cumsum(size) - size).all() and size.sum() == known.total
+        for place in (start, start + size - 1, start + size // 2):
+            assert (known.find(place, *seen) == every).all()
+        assert all((p > 0).sum() == n for p, n in zip(parts, (1, 1, 40)))
+    # After 9, 5 comes 7, which only order 2 knows.
+    two, one, state = known.look(np.array([9]), np.array([5]))
+    start, *parts = known.shares(np.array([7]), two, one, state)
+    assert two[0] == 7 and parts[0][0] > 0.8 * known.total
+
+
 def test_coder_learns_and_notices_damage():
     rng = np.random.default_rng(1)
     ids = np.concatenate([np.tile(rng.integers(0, 49_000, 50), 600), rng.integers(0, 49_000, 5000)])

@@ -2,25 +2,29 @@
 
 A block is coded without any other.  Its tokens are laid out in parallel lanes,
 which are coded in step with each other, so that NumPy handles a whole column of
-tokens at once.  For each token, the id that last followed the two tokens before
-it (order 2) and the one that last followed the token before it (order 1) are
-tried first; how likely each is to be right is learned for every combination of
-their past hits.  Other ids are coded by their frequency so far (order 0).  All
-statistics start empty in each block and are brought up to date after every few columns.
+tokens at once.  Three predictions are mixed for each token: the id that last followed
+the two tokens before it (order 2), the one that last followed the token before it
+(order 1), and all ids by their frequency so far (order 0).  An id's share of the range
+is the weighted sum of what the three give it.  Weights are kept for every combination
+of the guesses' past hits, and follow how much of each coded id's share came from which
+prediction.  All statistics start empty in each block and are brought up to date after
+every few columns.  They are whole numbers, so that any machine reads what another wrote.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
 BLOCK_TOKENS = 1 << 20
 _LANES, _LANE_TOKENS, _COLUMNS = 4096, 64, 16
 _HEADER = struct.Struct("<4sIIIIII")
-_MAGIC = b"TRC1"
-_KIND_BITS, _ORDER2 = 16, 1 << 18
+_MAGIC = b"TRC2"
+#: Bits of a share of the range, those of order 0's frequencies included.  Ranges are never narrower.
+_SHARE_BITS, _ORDER2 = 32, 1 << 18
 _U = np.uint64
 
 
@@ -28,33 +32,67 @@ class _Contexts:
     """What a block's tokens so far say about the next one."""
 
     def __init__(self, vocabulary: int):
+        bits = max(20, (2 * vocabulary).bit_length())
+        self.room, self.whole = 1 << bits, 1 << (_SHARE_BITS - bits)
         self.counts = np.ones(vocabulary, np.int64)
         self.guess = [np.zeros(vocabulary, np.int64), np.zeros(_ORDER2, np.int64)]
         self.hits = [np.zeros(vocabulary, np.int64), np.zeros(_ORDER2, np.int64)]  # 0: never seen
-        self.kinds = np.ones((64, 3), np.int64)
-        self._set_ranges()
+        self.credit = np.full((64, 3), 256, np.int64)
+        self._set_shares()
 
-    def _set_ranges(self) -> None:
-        self.ids = np.concatenate([[0], np.cumsum(self.counts)]).astype(_U)
-        total = self.kinds.sum(axis=1, keepdims=True)
-        scaled = 1 + self.kinds * ((1 << _KIND_BITS) - 3) // total
-        scaled[:, 2] = (1 << _KIND_BITS) - scaled[:, 0] - scaled[:, 1]
-        self.kind_ends = np.concatenate([np.zeros((64, 1), np.int64), np.cumsum(scaled, axis=1)], axis=1).astype(_U)
+    def _set_shares(self) -> None:
+        shares = 1 + self.counts * (self.room - len(self.counts)) // self.counts.sum()
+        self.ends = np.concatenate([[0], np.cumsum(shares)])
+        self.weights = 1 + self.credit * (self.whole - 3) // self.credit.sum(axis=1, keepdims=True)
+        self.weights[:, 2] = self.whole - self.weights[:, 0] - self.weights[:, 1]
+
+    @property
+    def total(self) -> int:
+        return int(self.ends[-1]) * self.whole
 
     def look(self, before2: np.ndarray, before1: np.ndarray) -> tuple:
-        """Slots, guesses of order 2 and 1, and the class of their past hits."""
+        """Guesses of order 2 and 1, and the class of their past hits."""
         slot = (before2 * 0x9E3B + before1 * 0x85EB) % _ORDER2
-        return slot, self.guess[1][slot], self.guess[0][before1], self.hits[1][slot] * 8 + self.hits[0][before1]
+        return self.guess[1][slot], self.guess[0][before1], self.hits[1][slot] * 8 + self.hits[0][before1]
+
+    def shares(self, ids: np.ndarray, two: np.ndarray, one: np.ndarray, state: np.ndarray) -> tuple:
+        """Where the ids' shares start, and what orders 2, 1 and 0 add to them."""
+        w2, w1, w0 = np.moveaxis(self.weights[state], -1, 0)
+        first, every = self.ends[ids], self.ends[-1]
+        start = w0 * first + every * (w2 * (two < ids) + w1 * (one < ids))
+        return start, every * w2 * (two == ids), every * w1 * (one == ids), w0 * (self.ends[ids + 1] - first)
+
+    def find(self, at: np.ndarray, two: np.ndarray, one: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """The ids whose shares hold the places ``at``."""
+        w2, w1, w0 = np.moveaxis(self.weights[state], -1, 0)
+        swap, found = two > one, np.full(len(at), -1)
+        for guess, weight in ((np.minimum(two, one), np.where(swap, w1, w2)), (np.maximum(two, one), np.where(swap, w2, w1))):
+            end = w0 * self.ends[guess + 1] + self.ends[-1] * weight
+            found = np.where((found < 0) & (at >= w0 * self.ends[guess]) & (at < end), guess, found)
+            at = np.where(at >= end, at - self.ends[-1] * weight, at)
+        return np.where(found < 0, np.searchsorted(self.ends, at // w0, "right") - 1, found)
 
     def learn(self, before2: np.ndarray, before1: np.ndarray, ids: np.ndarray) -> None:
-        slot, two, one, state = self.look(before2, before1)
-        kind = np.where(two == ids, 0, np.where(one == ids, 1, 2))
-        self.kinds += 8 * np.bincount(state * 3 + kind, minlength=192).reshape(64, 3)
+        two, one, state = self.look(before2, before1)
+        _, *parts = self.shares(ids, two, one, state)
+        for order, part in enumerate(parts):
+            # Sums of whole numbers, which are exact in any order.
+            self.credit[:, order] += np.bincount(state, 256 * part // sum(parts), 64).astype(np.int64)
         self.counts += 24 * np.bincount(ids, minlength=len(self.counts))
+        slot = (before2 * 0x9E3B + before1 * 0x85EB) % _ORDER2
         for order, at, guess in ((1, slot, two), (0, before1, one)):
             self.hits[order][at] = np.where(guess == ids, np.minimum(self.hits[order][at] + 1, 7), 1)
             self.guess[order][at] = ids
-        self._set_ranges()
+        self._set_shares()
+
+
+def _stretches(steps: int) -> Iterator[tuple[int, int]]:
+    """Columns that are coded before the next look at the statistics: few at first."""
+    begin = 0
+    while begin < steps:
+        end = min(steps, begin + min(_COLUMNS, max(1, begin)))
+        yield begin, end
+        begin = end
 
 
 def _unsettled(low: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,39 +120,21 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     columns = np.ascontiguousarray(table.T)
     low, span = np.zeros(lanes, _U), np.full(lanes, 2**64 - 1, _U)
     words, filled = np.zeros((lanes, 4 * steps + 8), np.uint16), np.zeros(lanes, np.int64)
-
-    def narrow(at, start, size, total):
-        nonlocal low, span
-        every = at is None
-        a, s = (low, span) if every else (low[at], span[at])
-        part = s // total
-        a, s = a + part * start, part * size
-        while True:
-            i, settled = _unsettled(a, s)
-            if not len(i):
-                break
-            lane = i if every else at[i]
-            words[lane, filled[lane]] = a[i] >> _U(48)
-            filled[lane] += 1
-            a[i], s[i] = _widened(a[i], s[i], settled)
-        if every:
-            low, span = a, s
-        else:
-            low[at], span[at] = a, s
-
     known = _Contexts(vocabulary)
-    for begin in range(0, steps, _COLUMNS):
-        end = min(steps, begin + _COLUMNS)
+    for begin, end in _stretches(steps):
         now, one, two = (columns[begin + k:end + k] for k in (2, 1, 0))
-        _, guess2, guess1, state = known.look(two, one)
-        kind = np.where(guess2 == now, 0, np.where(guess1 == now, 1, 2))
-        start, stop = known.kind_ends[state, kind], known.kind_ends[state, kind + 1]
-        first, last, total = known.ids[now], known.ids[now + 1], known.ids[-1]
+        start, *parts = known.shares(now, *known.look(two, one))
+        start, size, total = start.astype(_U), sum(parts).astype(_U), _U(known.total)
         for t in range(end - begin):
-            narrow(None, start[t], stop[t] - start[t], _U(1 << _KIND_BITS))
-            other = np.flatnonzero(kind[t] == 2)
-            if len(other):
-                narrow(other, first[t][other], last[t][other] - first[t][other], total)
+            part = span // total
+            low, span = low + part * start[t], part * size[t]
+            while True:
+                i, settled = _unsettled(low, span)
+                if not len(i):
+                    break
+                words[i, filled[i]] = low[i] >> _U(48)
+                filled[i] += 1
+                low[i], span[i] = _widened(low[i], span[i], settled)
         known.learn(two.reshape(-1), one.reshape(-1), now.reshape(-1))
     for shift in (48, 32, 16, 0):
         words[np.arange(lanes), filled] = (low >> _U(shift)) & _U(0xFFFF)
@@ -137,43 +157,22 @@ def decode_block(block: bytes) -> np.ndarray:
         code = code << _U(16) | words[at]
         at += 1
     low, span = np.zeros(lanes, _U), np.full(lanes, 2**64 - 1, _U)
-
-    def narrow(lane, part, start, size):
-        every = lane is None
-        a, s = (low, span) if every else (low[lane], span[lane])
-        a, s = a + part * start, part * size
-        while True:
-            i, settled = _unsettled(a, s)
-            if not len(i):
-                break
-            own = i if every else lane[i]
-            code[own] = code[own] << _U(16) | words[np.minimum(at[own], len(words) - 1)]
-            at[own] += 1
-            a[i], s[i] = _widened(a[i], s[i], settled)
-        if every:
-            low[:], span[:] = a, s
-        else:
-            low[lane], span[lane] = a, s
-
     known, columns = _Contexts(vocabulary), np.zeros((steps + 2, lanes), np.int64)
-    for begin in range(0, steps, _COLUMNS):
-        end = min(steps, begin + _COLUMNS)
-        total = known.ids[-1]
+    for begin, end in _stretches(steps):
+        total = _U(known.total)
         for t in range(begin, end):
-            _, guess2, guess1, state = known.look(columns[t], columns[t + 1])
-            part = span >> _U(_KIND_BITS)
-            value = (code - low) // part
-            ends = known.kind_ends[state]
-            kind = (value >= ends[:, 1]).astype(np.int64) + (value >= ends[:, 2])
-            pick = np.arange(lanes)
-            narrow(None, part, ends[pick, kind], ends[pick, kind + 1] - ends[pick, kind])
-            ids = np.where(kind == 0, guess2, guess1)
-            other = np.flatnonzero(kind == 2)
-            if len(other):
-                part = span[other] // total
-                own = np.searchsorted(known.ids, (code[other] - low[other]) // part, "right") - 1
-                narrow(other, part, known.ids[own], known.ids[own + 1] - known.ids[own])
-                ids[other] = own
+            seen = known.look(columns[t], columns[t + 1])
+            part = span // total
+            ids = known.find(((code - low) // part).astype(np.int64), *seen)
+            start, *parts = known.shares(ids, *seen)
+            low, span = low + part * start.astype(_U), part * sum(parts).astype(_U)
+            while True:
+                i, settled = _unsettled(low, span)
+                if not len(i):
+                    break
+                code[i] = code[i] << _U(16) | words[np.minimum(at[i], len(words) - 1)]
+                at[i] += 1
+                low[i], span[i] = _widened(low[i], span[i], settled)
             columns[t + 2] = ids
         known.learn(columns[begin:end].reshape(-1), columns[begin + 1:end + 1].reshape(-1), columns[begin + 2:end + 2].reshape(-1))
     ids = np.ascontiguousarray(columns[2:].T).reshape(-1)[:n].astype(np.uint32)
