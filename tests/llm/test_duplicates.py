@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import exact_duplicates, near_duplicates, repeated_passages
-from tillroll.llm.components import connected_components
+from tillroll.llm import components
+from tillroll.llm.components import connected_components, merged_components
 
 from .rows import corpus, prose, table
 
@@ -63,6 +64,21 @@ def test_components_of_long_chains(spark):
     assert {r.node: r.component for r in got.collect()} == {**{i: 1 for i in range(1, 61)}, 70: 70, 80: 70, 90: 70}
 
 
+def test_links_of_a_dense_group_shrink_to_one_a_node(spark, monkeypatch):
+    links = spark.range(100).selectExpr("id % 2 AS part", "id AS a").crossJoin(spark.range(100).toDF("b")).filter("a != b and a % 2 = b % 2").select("a", "b")
+    fewer = components._fewer(links.coalesce(1).toDF("u", "v")).collect()
+    assert sorted((r.u, r.v) for r in fewer) == [(i, i % 2) for i in range(2, 100)]
+    monkeypatch.setattr(components, "LINKS_TOGETHER", 7)
+    assert {r.node: r.component for r in connected_components(links).collect()} == {i: i % 2 for i in range(100)}
+
+
+def test_groups_grow_by_further_links(spark):
+    table = lambda links: spark.createDataFrame(links, "a long, b long")
+    groups = connected_components(table([(5, 6), (6, 7), (2, 3), (8, 9)]))
+    assert {r.node: r.component for r in merged_components(groups, table([(7, 3), (1, 4), (5, 6)])).collect()} == {5: 2, 6: 2, 7: 2, 2: 2, 3: 2, 8: 8, 9: 8, 1: 1, 4: 1}
+    assert {r.node: r.component for r in merged_components(groups, table([])).collect()} == {5: 5, 6: 5, 7: 5, 2: 2, 3: 2, 8: 8, 9: 8}
+
+
 @pytest.mark.parametrize("limit", [1 << 25, 2000])
 def test_exact_duplicates_match_brute_force(spark, limit):
     rows = corpus() + [(None, "one two"), (7, prose(7, 40 + 49)), (None, "lonely")]
