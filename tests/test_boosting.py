@@ -58,3 +58,28 @@ def test_forests_average_their_trees(rows):
     assert held.p.between(0, 1).all() and ((held.p > 0.5) == (held.label == 1)).mean() > 0.95
     x = np.random.default_rng(1).random((20, 5))
     assert np.allclose(list(forest.steps(x))[10], forest.first(10).margins(x))
+
+
+@pytest.mark.parametrize("binary", [True, False])
+def test_trees_do_not_depend_on_the_order_of_rows(binary):
+    r = np.random.default_rng(5)
+    bins = r.integers(0, 40, (6000, 5)).astype(np.uint8)
+    # Two equal columns: which one splits a node must not hang on rounding.
+    bins[:, 3] = bins[:, 1]
+    y = (bins[:, 1] * bins[:, 2] > 300).astype(float) if binary else bins[:, 1] / 7 + r.random(6000)
+    grown = [B._grow(bins[order], y[order], [np.arange(39.0)] * 5, binary, B.Settings(trees=12, depth=6), lambda part: part) for order in (np.arange(6000), r.permutation(6000))]
+    assert (grown[0][1] == grown[1][1]).all() and (grown[0][2] == grown[1][2]).all() and not (grown[0][1] == 3).any()
+
+
+def test_sums_per_node_column_and_bin():
+    r = np.random.default_rng(6)
+    own, slopes = r.integers(0, 2, 200_000), r.integers(-9, 9, (2, 200_000)).astype(float)
+    slopes[1] = 1
+    bins = r.integers(0, B.BINS, (3, 200_000)).astype(np.uint8)
+    for n_nodes in (2, 9):
+        found = B._sums(bins, own, n_nodes, slopes)
+        for c, column in enumerate(bins):
+            want = np.zeros((2, n_nodes, B.BINS))
+            for i in (0, 1):
+                np.add.at(want[i], (own, column), slopes[i])
+            assert (found[:, :, c] == want).all()
