@@ -71,6 +71,19 @@ def test_trees_do_not_depend_on_the_order_of_rows(binary):
     assert (grown[0][1] == grown[1][1]).all() and (grown[0][2] == grown[1][2]).all() and not (grown[0][1] == 3).any()
 
 
+def test_equal_rows_are_gone_through_once(spark, monkeypatch):
+    x = spark.range(3000).select((F.col("id") % 3).alias("a"), (F.col("id") % 5).alias("b"), (F.col("id") % 7 < 3).cast("int").alias("label"))
+    # One row at a time, in any order, gives the same trees as all equal ones at once.
+    seen, solve = [], B.solve
+    monkeypatch.setattr(B, "solve", lambda rows, n, *rest, **more: seen.append(n) or solve(rows, n, *rest, **more))
+    model = B.fit(x, ["a", "b"], "label", B.Settings(trees=5, depth=2), binary=True)
+    assert seen == [15]
+    rows = x.toPandas()
+    bins = np.column_stack([rows.a, rows.b]).astype(np.uint8)
+    base, _, threshold, value, _ = B._grow(bins, rows.label.to_numpy(float), [np.arange(3.0), np.arange(5.0)], True, B.Settings(trees=5, depth=2), lambda part: part)
+    assert np.isclose(base, model.base) and np.allclose(value, model.value) and np.allclose(threshold, model.threshold)
+
+
 def test_sums_per_node_column_and_bin():
     r = np.random.default_rng(6)
     own, slopes = r.integers(0, 2, 200_000), r.integers(-9, 9, (2, 200_000)).astype(float)
