@@ -72,6 +72,25 @@ def test_links_of_a_dense_group_shrink_to_one_a_node(spark, monkeypatch):
     assert {r.node: r.component for r in connected_components(links).collect()} == {i: i % 2 for i in range(100)}
 
 
+def test_links_that_one_task_can_hold_take_one_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "saved", lambda df, name, save=components.saved: written.append(name) or save(df, name))
+    chain = spark.createDataFrame([(i, i + 1) for i in range(1, 60)], "a long, b long").repartition(8)
+    assert {r.component for r in connected_components(chain).collect()} == {1}
+    assert written == ["links", "links", "components"]
+
+
+def test_sets_of_other_documents_are_not_moved(spark, capsys):
+    sets = spark.range(50).select(F.col("id").alias("doc"), F.lit(bytes(8)).alias("hashes"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near_duplicates._few_confirmed(spark.createDataFrame([(1, 2)], "a long, b long"), sets, 80).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_groups_grow_by_further_links(spark):
     table = lambda links: spark.createDataFrame(links, "a long, b long")
     groups = connected_components(table([(5, 6), (6, 7), (2, 3), (8, 9)]))
